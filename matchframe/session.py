@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
@@ -41,6 +43,12 @@ def scratch_root(spark: SparkSession) -> str:
         if root:
             root = root.rstrip("/") + "/matchframe"
     if not root:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or matchframe.warehouse.dir)")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no shared folder: set spark.checkpoint.dir (or matchframe.warehouse.dir)")
+        # A local session runs every task on this machine, so a fresh folder
+        # here is shared by all of them; it becomes the session's checkpoint folder.
+        local = tempfile.mkdtemp(prefix="matchframe-")
+        spark.sparkContext.setCheckpointDir(local)
+        root = spark.sparkContext.getCheckpointDir().rstrip("/") + "/matchframe"
     return root.rstrip("/")
