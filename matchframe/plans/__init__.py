@@ -5,14 +5,18 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_SQL_DIR = Path(__file__).parent
+_SQL_DIRS = (Path(__file__).parent, Path(__file__).parent.parent / "streaming")
 
 
 def reference_sql(name: str) -> str:
     """The plain-SQL statement of what job ``name`` returns, used as an
     independent check of the DataFrame plan (tables are named as stored)."""
-    return (_SQL_DIR / f"{name}.sql").read_text()
+    for folder in _SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(name)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for folder in _SQL_DIRS for p in folder.glob("*.sql"))

@@ -68,6 +68,24 @@ def _first_reason(*rules: tuple[Column, str]) -> Column:
     return expr
 
 
+def parse_match_edit(posts: DataFrame) -> DataFrame:
+    """Match edit posts with parsed scores, attendance and date, and ``_bad``:
+    whether a value is missing, unreadable, negative or not a real date."""
+    parsed = posts.select("*", _int("home_score").alias("_hs"), _int("away_score").alias("_as"),
+                          _int("attendance").alias("_att"), iso_date(field("match_date")).alias("_date"))
+    bad = (F.col("_hs").isNull() | F.col("_as").isNull() | (F.col("_hs") < 0) | (F.col("_as") < 0)
+           | (F.col("_hs") > INT_MAX) | (F.col("_as") > INT_MAX) | field("stage").isNull()
+           | _unreadable("attendance") | (F.col("_att") < 0) | _bad_date("match_date"))
+    return parsed.withColumn("_bad", F.coalesce(bad, F.lit(False)))
+
+
+def match_edit_values() -> Column:
+    """The values a valid match edit writes, with its seq, as one struct."""
+    return F.struct(F.col("_hs").cast("int").alias("home_score"), F.col("_as").cast("int").alias("away_score"),
+                    field("stage").alias("stage"), F.col("_att").alias("attendance"),
+                    F.col("_date").alias("match_date"), F.col("seq").alias("last_seq"))
+
+
 class ChangeBatch:
     """One batch of posts judged against one set of stored tables."""
 
@@ -162,13 +180,9 @@ class ChangeBatch:
     def match_updates(self) -> DataFrame:
         """Match edit posts with parsed values and the first reason they fail."""
         p = self._record_known(self._of("matches", "UPDATE"), self.t.matches, "match_id")
-        parsed = p.select("*", _int("home_score").alias("_hs"), _int("away_score").alias("_as"),
-                          _int("attendance").alias("_att"), iso_date(field("match_date")).alias("_date"))
-        bad = (F.col("_hs").isNull() | F.col("_as").isNull() | (F.col("_hs") < 0) | (F.col("_as") < 0)
-               | (F.col("_hs") > INT_MAX) | (F.col("_as") > INT_MAX) | field("stage").isNull()
-               | _unreadable("attendance") | (F.col("_att") < 0) | _bad_date("match_date"))
+        parsed = parse_match_edit(p)
         return parsed.withColumn("reason", _first_reason((F.col("_known").isNull(), "unknown_record"),
-                                                         (bad, "bad_value")))
+                                                         (F.col("_bad"), "bad_value")))
 
     @cached_property
     def deletes(self) -> DataFrame:
@@ -186,10 +200,8 @@ class ChangeBatch:
     def match_edits(self) -> DataFrame:
         """Per edited match: the values of its valid edit with the highest seq."""
         ok = self.match_updates.filter(F.col("reason").isNull())
-        latest = ok.groupBy(F.col("record_id").alias("match_id")).agg(F.max_by(F.struct(
-            F.col("_hs").cast("int").alias("home_score"), F.col("_as").cast("int").alias("away_score"),
-            field("stage").alias("stage"), F.col("_att").alias("attendance"), F.col("_date").alias("match_date"),
-            F.col("seq").alias("last_seq")), "seq").alias("v"))
+        latest = ok.groupBy(F.col("record_id").alias("match_id")).agg(
+            F.max_by(match_edit_values(), "seq").alias("v"))
         return latest.select("match_id", "v.*")
 
     # -- players -------------------------------------------------------------------
