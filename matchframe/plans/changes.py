@@ -531,8 +531,8 @@ def apply_change_posts(spark: SparkSession, source, out: str | None = None) -> D
     if old_rejects is not None:
         rejects = old_rejects.select(*rejects.columns).unionByName(rejects)
     snap.write("change_rejects", rejects)
-    for keep in ("countries", "venues", "match_events", "change_posts"):
-        snap.write(keep, b.t.table(keep))
+    for unchanged in ("countries", "venues", "match_events", "change_posts"):
+        snap.keep(unchanged, b.t)
     snap.publish()
     return verdicts.groupBy("target", "action").agg(
         F.count("*").alias("posts"), F.count_if(F.col("reason").isNull()).alias("applied"),

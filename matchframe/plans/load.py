@@ -332,7 +332,17 @@ class Load:
                      F.count("*").alias("matches_played"))
                 .withColumn("assists", F.lit(0).cast("long")))
 
-    # -- report --------------------------------------------------------------
+    # -- quarantine and report ------------------------------------------------
+
+    def match_quarantine(self) -> DataFrame:
+        return self.match_fates.filter(F.col("reason").isNotNull())
+
+    def roster_quarantine(self) -> DataFrame:
+        lines = self.roster_lines.filter(F.col("reason").isNotNull()).select(
+            "line_no", F.lit(None).cast("int").alias("token_pos"), F.lit(None).cast("string").alias("token"),
+            "reason")
+        tokens = self.tokens.filter(F.col("reason").isNotNull()).select("line_no", "token_pos", "token", "reason")
+        return lines.unionByName(tokens)
 
     def report(self) -> DataFrame:
         """Lines read, duplicate, loaded and rejected per step (all twelve rows)."""
@@ -462,17 +472,13 @@ def load_report(spark: SparkSession, source) -> DataFrame:
 
 def quarantine_match_lines(spark: SparkSession, source) -> DataFrame:
     """Every match-sheet line that did not become a match, with the first reason."""
-    return _load(spark, source).match_fates.filter(F.col("reason").isNotNull())
+    return _load(spark, source).match_quarantine()
 
 
 def quarantine_roster_lines(spark: SparkSession, source) -> DataFrame:
     """Rejected roster lines (with the first reason) and rejected event tokens of
     kept lines ('unknown_code' or 'bad_minute')."""
-    ld = _load(spark, source)
-    lines = ld.roster_lines.filter(F.col("reason").isNotNull()).select(
-        "line_no", F.lit(None).cast("int").alias("token_pos"), F.lit(None).cast("string").alias("token"), "reason")
-    tokens = ld.tokens.filter(F.col("reason").isNotNull()).select("line_no", "token_pos", "token", "reason")
-    return lines.unionByName(tokens)
+    return _load(spark, source).roster_quarantine()
 
 
 def clean_team_names(spark: SparkSession, source) -> DataFrame:
@@ -502,8 +508,8 @@ def load_all_tables(spark: SparkSession, source, out: str | None = None) -> Data
     tables = ld.stored_tables()
     order = ("tournaments", "countries", "venues", "matches", "players", "match_events", "player_stats")
     written = {name: snap.write(name, tables[name]) for name in order}
-    snap.write("quarantine_match_lines", quarantine_match_lines(spark, ld.t))
-    snap.write("quarantine_roster_lines", quarantine_roster_lines(spark, ld.t))
+    snap.write("quarantine_match_lines", ld.match_quarantine())
+    snap.write("quarantine_roster_lines", ld.roster_quarantine())
     snap.write("load_report", ld.report())
     snap.publish()
     return reduce(DataFrame.unionByName, [

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from matchframe.plans.integrity import live_edition_totals
-from matchframe.schemas import TOURNAMENTS
+from matchframe.schemas import STORED_ORDER, TOURNAMENTS
 from matchframe.sources.catalog import catalog
 from matchframe.sources.tables import Snapshot, job_root
 
@@ -38,6 +38,9 @@ def refresh_edition_totals(spark: SparkSession, source, out: str | None = None)
     t = catalog(spark, source)
     snap = Snapshot(spark, job_root(spark, "refresh_edition_totals", out))
     written = snap.write("tournaments", refreshed_totals(t.tournaments, t.matches))
+    for unchanged in STORED_ORDER:
+        if unchanged != "tournaments":
+            snap.keep(unchanged, t)
     snap.publish()
     return written
 
@@ -80,6 +83,8 @@ def cascade_delete_editions(spark: SparkSession, source, years: Sequence[int] =
     snap.write("matches", t.matches.join(removable, "tournament_id", "left_anti").select(*t.matches.columns))
     snap.write("match_events", t.match_events.join(doomed_matches.select("match_id"), "match_id", "left_anti")
                .select(*t.match_events.columns))
+    for unchanged in ("countries", "venues", "players", "player_stats"):
+        snap.keep(unchanged, t)
     snap.publish()
 
     return (flagged.join(match_counts, "tournament_id", "left").join(event_counts, "tournament_id", "left")

@@ -18,16 +18,24 @@ class Catalog:
     """Lazily opened tables by name, with declared schemas."""
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None):
+                 frames: Mapping[str, DataFrame] | None = None, paths: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._paths: dict[str, str] = dict(paths or {})
+        self._supplied = set(self._frames) - set(self._paths)
 
     def path(self, name: str) -> str:
+        if name in self._paths:
+            return self._paths[name]
         if self.root is None:
             raise KeyError(f"table {name!r} was not supplied and the catalog has no folder")
         return f"{self.root}/{name}.parquet"
 
+    def is_stored(self, name: str) -> bool:
+        """Whether the table is read from storage (not supplied in memory)."""
+        return name not in self._supplied and (self.root is not None or name in self._paths)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             reader = self.spark.read
@@ -48,7 +56,8 @@ class Catalog:
         """A catalog that sees ``frames`` in place of the tables of those names."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Catalog(self.spark, self.root, merged)
+        paths = {k: v for k, v in self._paths.items() if k not in frames}
+        return Catalog(self.spark, self.root, merged, paths)
 
 
 def catalog(spark: SparkSession, source: "str | Catalog") -> Catalog:

@@ -21,6 +21,7 @@ MANIFEST = T.StructType([
     T.StructField("snapshot_id", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("linked", T.MapType(T.StringType(), T.StringType())),
 ])
 
 
@@ -49,17 +50,26 @@ class Snapshot:
         self.snapshot_id = f"{stamp}-{uuid.uuid4().hex[:8]}"
         self.folder = f"{self.root}/snapshots/{self.snapshot_id}"
         self.written: dict[str, DataFrame] = {}
+        self.linked: dict[str, str] = {}
 
     def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         self.written[name] = write_table(df, f"{self.folder}/{name}.parquet", partition_by)
         return self.written[name]
 
+    def keep(self, name: str, source: Catalog) -> None:
+        """Carry an unchanged table into the snapshot: linked by path when the
+        source has it stored, written only when it exists solely in memory."""
+        if source.is_stored(name):
+            self.linked[name] = source.path(name)
+        else:
+            self.write(name, source.table(name))
+
     def publish(self) -> Catalog:
         """Make this snapshot current by appending its manifest row."""
-        row = [(self.snapshot_id, datetime.now(timezone.utc), sorted(self.written))]
+        row = [(self.snapshot_id, datetime.now(timezone.utc), sorted(self.written), dict(self.linked))]
         self.spark.createDataFrame(row, MANIFEST).coalesce(1).write.mode("append").json(
             f"{self.root}/_manifest")
-        return Catalog(self.spark, self.folder, self.written)
+        return _snapshot_catalog(self.spark, self.folder, self.linked)
 
 
 def current_snapshot(spark: SparkSession, root: str) -> Catalog | None:
@@ -67,12 +77,17 @@ def current_snapshot(spark: SparkSession, root: str) -> Catalog | None:
     root = root.rstrip("/")
     try:
         manifest = spark.read.schema(MANIFEST).json(f"{root}/_manifest")
-        latest = manifest.orderBy(F.col("snapshot_id").desc()).select("snapshot_id").first()
+        latest = manifest.orderBy(F.col("snapshot_id").desc()).select("snapshot_id", "linked").first()
     except Exception:
         return None
     if latest is None:
         return None
-    return Catalog(spark, f"{root}/snapshots/{latest[0]}")
+    return _snapshot_catalog(spark, f"{root}/snapshots/{latest[0]}", latest[1] or {})
+
+
+def _snapshot_catalog(spark: SparkSession, folder: str, linked: dict[str, str]) -> Catalog:
+    frames = {name: Catalog(spark, path.rsplit("/", 1)[0]).table(name) for name, path in linked.items()}
+    return Catalog(spark, folder, frames, linked)
 
 
 def export_json(df: DataFrame, path: str) -> None:
