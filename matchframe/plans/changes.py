@@ -21,6 +21,7 @@ other, and the same on every rerun.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from functools import cached_property, reduce
 
@@ -277,8 +278,8 @@ class ChangeBatch:
                 F.col("_cid").alias("cid")),
             f"{self._work}/player_candidates")
         verdicts = candidates.select("seq", F.lit(True).alias("applied"))
-        total = candidates.count()
-        for rnd in range(total + 1):
+        # Terminates: each round settles at least the lowest-seq post still wrong.
+        for rnd in itertools.count():
             nxt = write_table(self._judge(candidates, verdicts), f"{self._work}/verdicts_{rnd:04d}")
             changed = (nxt.join(verdicts.withColumnRenamed("applied", "prev"), "seq")
                        .filter(F.col("applied") != F.col("prev")).limit(1).count())

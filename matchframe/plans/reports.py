@@ -433,3 +433,32 @@ def head_to_head_records(spark: SparkSession, source) -> DataFrame:
         F.count_if(F.col("ga") > F.col("gb")).alias("team_a_wins"),
         F.count_if(F.col("gb") > F.col("ga")).alias("team_b_wins"),
         F.count_if(F.col("ga") == F.col("gb")).alias("draws"))
+
+
+def player_careers(spark: SparkSession, source) -> DataFrame:
+    """Each live player's career across real editions: editions with stats,
+    goals and matches from the stats, first and last edition year, and the
+    yellow and red cards recorded against the player in live matches.
+
+    Stats and events are each aggregated per player before the joins, so
+    neither fact table is ever multiplied by the other."""
+    t = catalog(spark, source)
+    years = t.tournaments.filter(F.col("tournament_id") != 0).select("tournament_id", "year")
+    stats = (t.player_stats.join(years, "tournament_id")
+             .groupBy("player_id").agg(F.count_distinct("tournament_id").alias("editions"),
+                                       F.sum("goals").alias("goals"), F.sum("matches_played").alias("matches"),
+                                       F.min("year").alias("first_year"), F.max("year").alias("last_year")))
+    cards = (t.match_events.filter(F.col("event_type").isin("yellow_card", "red_card"))
+             .join(live(t.matches).select("match_id"), "match_id")
+             .groupBy("player_id").agg(F.count_if(F.col("event_type") == "yellow_card").alias("yellow_cards"),
+                                       F.count_if(F.col("event_type") == "red_card").alias("red_cards")))
+    countries = t.countries.select("country_id", F.col("name").alias("country"))
+    return (live(t.players).join(countries, "country_id").join(stats, "player_id", "left")
+            .join(cards, "player_id", "left")
+            .select("player_id", "name", "country",
+                    F.coalesce("editions", F.lit(0)).cast("long").alias("editions"),
+                    F.coalesce("goals", F.lit(0)).cast("long").alias("goals"),
+                    F.coalesce("matches", F.lit(0)).cast("long").alias("matches"),
+                    "first_year", "last_year",
+                    F.coalesce("yellow_cards", F.lit(0)).cast("long").alias("yellow_cards"),
+                    F.coalesce("red_cards", F.lit(0)).cast("long").alias("red_cards")))

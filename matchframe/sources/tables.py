@@ -32,7 +32,10 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read
+    if not partition_by:
+        reader = reader.schema(df.schema)
+    return reader.parquet(path)
 
 
 def job_root(spark: SparkSession, job: str, out: str | None = None) -> str:

@@ -14,7 +14,7 @@ REPORTS = [
     "attendance_by_edition", "stage_counts", "stage_buckets", "facet_values", "pick_lists",
     "table_counts", "table_preview", "player_totals", "search_players", "top_scorers",
     "top_scorers_top15", "event_feed", "scorers_from_events", "team_appearances", "team_titles",
-    "country_summary", "team_records", "head_to_head", "head_to_head_records",
+    "country_summary", "team_records", "head_to_head", "head_to_head_records", "player_careers",
 ]
 
 # Reports whose order is part of the result.
