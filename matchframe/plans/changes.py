@@ -10,8 +10,9 @@ Two rules depend on earlier posts of the same batch:
 * a player's (name, team) must be free at that point, where earlier inserts
   and renames claim pairs and renames free them. This is solved exactly by a
   fixpoint: every round judges all player posts against the holdings implied
-  by the previous round's verdicts, using window sweeps per pair and per player
-  (no pairwise comparison inside a group). A post's verdict depends only on
+  by the previous round's verdicts, using bucketed ordered scans per pair and
+  per player (no pairwise comparison inside a group, and no group held whole
+  by one task). A post's verdict depends only on
   lower seqs, so the rounds converge to the one-by-one result; each round's
   verdicts are written to the shared folder to keep plans short.
 
@@ -25,11 +26,12 @@ import itertools
 import uuid
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from matchframe.functions.dates import iso_date
 from matchframe.functions.numbers import parse_strict_int
 from matchframe.functions.text import strip_ws
+from matchframe.operators.scans import DEFAULT_BUCKET_BITS, last_before, prefix_sum
 from matchframe.schemas import EDITION_FORM_FIELDS, MATCH_FORM_FIELDS, PLAYER_FORM_FIELDS
 from matchframe.session import scratch_root
 from matchframe.sources.catalog import Catalog, catalog
@@ -40,6 +42,7 @@ DEFAULT_HOST = "TBD"
 MATCH_EDIT_FIELDS = ("home_score", "away_score", "stage", "attendance", "match_date")
 PLAYER_EDIT_FIELDS = ("name", "country_id")
 INT_MAX = 2147483647
+STORED_AT = -(1 << 61)  # position of stored holdings: before every post
 
 
 def field(name: str) -> Column:
@@ -90,9 +93,10 @@ def match_edit_values() -> Column:
 class ChangeBatch:
     """One batch of posts judged against one set of stored tables."""
 
-    def __init__(self, t: Catalog):
+    def __init__(self, t: Catalog, scan_bits: int = DEFAULT_BUCKET_BITS):
         self.t = t
         self.spark = t.spark
+        self.scan_bits = scan_bits
 
     # -- inputs ----------------------------------------------------------------
 
@@ -227,41 +231,39 @@ class ChangeBatch:
 
     def _judge(self, candidates: DataFrame, verdicts: DataFrame) -> DataFrame:
         """One round: judge every candidate against the holdings implied by
-        ``verdicts`` (seq, applied) of the previous round."""
-        stored = self.t.players.select(F.col("player_id").alias("player"), F.col("name").alias("name"),
-                                       F.col("country_id").alias("cid"), F.lit(None).cast("long").alias("t"))
+        ``verdicts`` (seq, applied) of the previous round.
+
+        Positions order everything: stored holdings come first, then each post
+        at ``2*seq`` (its check) and ``2*seq + 1`` (its claim, when applied), so
+        a check sees exactly the claims and releases of lower seqs."""
+        bits = self.scan_bits
+        pair_type = "struct<name:string,cid:bigint>"
+        stored = self.t.players.select(F.col("player_id").alias("player"), "name",
+                                       F.col("country_id").alias("cid"), F.lit(STORED_AT).alias("t"))
         applied = (candidates.join(verdicts.filter("applied"), "seq", "left_semi")
                    .select("player", "name", "cid", F.col("seq").alias("t")))
         held = stored.unionByName(applied)
-        # Each holding lasts from its claim until the holder's next applied claim.
-        by_player = Window.partitionBy("player").orderBy(F.col("t").asc_nulls_first())
-        intervals = held.withColumn("end", F.lead("t").over(by_player))
-        # Active holders of a pair just before each candidate: a running sum of
-        # +1 at each claim and -1 at each release, probes sorted before events
-        # at the same time (claims strictly earlier, releases not yet done).
-        lo = F.lit(-(1 << 62))
-        events = (intervals.select("name", "cid", F.coalesce("t", lo).alias("at"), F.lit(1).alias("kind"),
-                                   F.lit(1).alias("delta"), F.lit(None).cast("long").alias("probe"))
-                  .unionByName(intervals.filter(F.col("end").isNotNull()).select(
-                      "name", "cid", F.col("end").alias("at"), F.lit(1).alias("kind"), F.lit(-1).alias("delta"),
-                      F.lit(None).cast("long").alias("probe")))
-                  .unionByName(candidates.select("name", "cid", F.col("seq").alias("at"), F.lit(0).alias("kind"),
-                                                 F.lit(0).alias("delta"), F.col("seq").alias("probe"))))
-        by_pair = (Window.partitionBy("name", "cid").orderBy("at", "kind")
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        active = (events.withColumn("active", F.sum("delta").over(by_pair)).filter(F.col("probe").isNotNull())
-                  .select(F.col("probe").alias("seq"), "active"))
-        # The pair a candidate's own player holds just before it.
-        own_events = (held.select("player", F.coalesce("t", lo).alias("at"), F.lit(1).alias("kind"),
-                                  F.struct("name", "cid").alias("pair"), F.lit(None).cast("long").alias("probe"))
-                      .unionByName(candidates.select("player", F.col("seq").alias("at"), F.lit(0).alias("kind"),
-                                                     F.lit(None).cast("struct<name:string,cid:bigint>").alias("pair"),
+        claim_pos = F.col("t") * 2 + 1
+        # Per player: the pair held just before each claim (which the claim
+        # releases) and just before each check (the player's own pair).
+        per_player = (held.select("player", claim_pos.alias("pos"), F.struct("name", "cid").alias("pair"),
+                                  F.lit(None).cast("long").alias("probe"))
+                      .unionByName(candidates.select("player", (F.col("seq") * 2).alias("pos"),
+                                                     F.lit(None).cast(pair_type).alias("pair"),
                                                      F.col("seq").alias("probe"))))
-        before = (Window.partitionBy("player").orderBy("at", "kind")
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        own = (own_events.withColumn("cur", F.last("pair", ignorenulls=True).over(before))
-               .filter(F.col("probe").isNotNull())
-               .select(F.col("probe").alias("seq"), "cur"))
+        scanned = last_before(per_player, ["player"], "pos", "pair", "prev", bits)
+        own = scanned.filter(F.col("probe").isNotNull()).select(F.col("probe").alias("seq"), F.col("prev").alias("cur"))
+        releases = scanned.filter(F.col("probe").isNull() & F.col("prev").isNotNull()).select(
+            F.col("prev.name").alias("name"), F.col("prev.cid").alias("cid"), "pos", F.lit(-1).alias("delta"),
+            F.lit(None).cast("long").alias("probe"))
+        claims = held.select("name", "cid", claim_pos.alias("pos"), F.lit(1).alias("delta"),
+                             F.lit(None).cast("long").alias("probe"))
+        checks = candidates.select("name", "cid", (F.col("seq") * 2).alias("pos"), F.lit(0).alias("delta"),
+                                   F.col("seq").alias("probe"))
+        deltas = claims.unionByName(releases).unionByName(checks)
+        # Holders of each pair just before each check: a running sum per pair.
+        active = (prefix_sum(deltas, ["name", "cid"], "pos", "delta", "active", bits)
+                  .filter(F.col("probe").isNotNull()).select(F.col("probe").alias("seq"), "active"))
         judged = candidates.join(active, "seq").join(own, "seq")
         own_holds = F.coalesce((F.col("cur.name") == F.col("name")) & (F.col("cur.cid") == F.col("cid")),
                                F.lit(False))

@@ -132,3 +132,12 @@ def test_change_job_matches_sql(spark, name, scale):
     from tests.compare import assert_same
     root = os.path.join(data_root(), scale)
     assert_same(getattr(changes, name)(spark, root), reference_sql(name), root)
+
+
+def test_name_uniqueness_with_small_scan_buckets(spark, expected):
+    from matchframe.plans.changes import ChangeBatch
+    root = os.path.join(data_root(), "sf0.01")
+    batch = ChangeBatch(Catalog(spark, root), scan_bits=3)
+    got = batch.new_players.drop("_wc_goals", "_wc_matches")
+    assert rows(got) == normalized(expected["sf0.01"]["new_players"])
+    assert rows(batch.player_edits) == normalized(expected["sf0.01"]["player_edits"])
