@@ -362,9 +362,11 @@ def country_summary(spark: SparkSession, source) -> DataFrame:
     Matches and titles are aggregated separately and then joined, so the two
     fan-outs never multiply each other."""
     t = catalog(spark, source)
-    played = _appearances(t).groupBy("country_id").agg(F.count_distinct("match_id").alias("n_matches"))
+    # Sides are one row per (team, match) and titles one per (team, edition),
+    # so plain counts are distinct counts here, with no second shuffle.
+    played = _appearances(t).groupBy("country_id").agg(F.count("*").alias("n_matches"))
     titles = (team_titles_of(t).filter(F.col("tournament_id").isNotNull())
-              .groupBy("country_id").agg(F.count_distinct("tournament_id").alias("n_titles")))
+              .groupBy("country_id").agg(F.count("*").alias("n_titles")))
     return (t.countries.join(played, "country_id", "left").join(titles, "country_id", "left")
             .select("country_id", "name", "confederation",
                     F.coalesce("n_matches", F.lit(0)).cast("long").alias("total_matches"),
@@ -406,15 +408,18 @@ def head_to_head(spark: SparkSession, source, team1=DEFAULT, team2=DEFAULT) -> D
     team1, team2 = (team1 or "").strip(), (team2 or "").strip()
     md = match_details_of(t).select(*MEETING_COLUMNS)
     h, a = F.col("home_team"), F.col("away_team")
-    exact = md.filter(((h == team1) & (a == team2)) | ((h == team2) & (a == team1))).distinct()
-    fuzzy_cond = ((contains_ascii_ci(h, team1) & contains_ascii_ci(a, team2))
-                  | (contains_ascii_ci(h, team2) & contains_ascii_ci(a, team1)))
-    fuzzy = md.filter(fuzzy_cond).distinct()
-    # The fallback applies only when the exact set is empty: an anti-join against
-    # at most one exact row, on a constant key.
-    any_exact = exact.limit(1).select(F.lit(1).alias("_k"))
-    fallback = fuzzy.withColumn("_k", F.lit(1)).join(any_exact, "_k", "left_anti").drop("_k")
-    return exact.unionByName(fallback).orderBy("year", *MEETING_COLUMNS[1:])
+    exact = ((h == team1) & (a == team2)) | ((h == team2) & (a == team1))
+    fuzzy = ((contains_ascii_ci(h, team1) & contains_ascii_ci(a, team2))
+             | (contains_ascii_ci(h, team2) & contains_ascii_ci(a, team1)))
+    # One scan: every exact meeting also matches the substring test, so the
+    # candidates carry an exact flag; the substring rows count only when no
+    # exact row exists (an anti-join against at most one row, on a constant key).
+    cand = md.filter(fuzzy | exact).select(*MEETING_COLUMNS, exact.alias("_exact")).distinct()
+    any_exact = cand.filter("_exact").limit(1).select(F.lit(1).alias("_k"))
+    fallback = cand.filter(~F.col("_exact")).withColumn("_k", F.lit(1)).join(any_exact, "_k", "left_anti")
+    exact_rows = cand.filter("_exact").drop("_exact")
+    return (exact_rows.unionByName(fallback.drop("_k", "_exact"))
+            .orderBy("year", *MEETING_COLUMNS[1:]))
 
 
 def head_to_head_records(spark: SparkSession, source) -> DataFrame:
