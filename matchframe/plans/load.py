@@ -46,6 +46,13 @@ LOOKUP_MAX_ROWS = 100_000
 
 EDITION_NAME_COLUMNS = ("country", "winner", "runners_up", "third", "fourth")
 
+# Steps written once and read back: the ones that grow with the data and feed
+# several later steps. The small lookups (editions, teams, codes) are cheaper
+# to recompute inside each consumer than to write.
+STAGED = frozenset({"dedup_lines", "resolved_match_lines", "matches", "roster_lines"})
+ALL_STEPS = frozenset({"edition_lines", "dedup_lines", "teams", "resolved_match_lines", "matches",
+                       "team_codes", "roster_lines"})
+
 # Surrogate ids: team ids encode the first place a name was seen (edition-sheet
 # column, or match-sheet side); event ids encode the roster line and token position.
 TEAM_ID_MATCH_OFFSET = 1 << 40
@@ -59,21 +66,19 @@ class Load:
     once, so each is computed a single time and later plans start from stored
     data (which also bounds the recomputation after a lost executor)."""
 
-    def __init__(self, t: Catalog, materialize: bool = True):
+    def __init__(self, t: Catalog, materialize: bool | frozenset[str] = True):
         self.t = t
-        self.materialize = materialize
+        self.materialize = STAGED if materialize is True else (materialize or frozenset())
         self._stages = None
-        self._count = 0
 
-    def stage(self, df: DataFrame) -> DataFrame:
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once as a Parquet staging table in the shared folder and
-        continue from the stored copy."""
-        if not self.materialize:
+        continue from the stored copy, when ``name`` is a staged step."""
+        if name not in self.materialize:
             return df
         if self._stages is None:
             self._stages = f"{scratch_root(df.sparkSession)}/load_stages/{uuid.uuid4().hex}"
-        self._count += 1
-        return write_table(df, f"{self._stages}/stage_{self._count:02d}")
+        return write_table(df, f"{self._stages}/{name}")
 
     # -- names ---------------------------------------------------------------
 
@@ -104,7 +109,7 @@ class Load:
         df = self.t.edition_sheet
         for c in EDITION_NAME_COLUMNS:
             df = self.canonical(df, c, f"{c}_c")
-        return self.stage(df.withColumn("year_num", parse_grouped_int(F.col("year"))))
+        return self.stage(df.withColumn("year_num", parse_grouped_int(F.col("year"))), "edition_lines")
 
     @cached_property
     def edition_candidates(self) -> DataFrame:
@@ -154,7 +159,7 @@ class Load:
     @cached_property
     def dedup_lines(self) -> DataFrame:
         """The first usable line per trimmed source match id (null ids one group)."""
-        return self.stage(keep_first(self.match_survivors, ["_mid"], ["line_no"]))
+        return self.stage(keep_first(self.match_survivors, ["_mid"], ["line_no"]), "dedup_lines")
 
     @cached_property
     def teams(self) -> DataFrame:
@@ -172,7 +177,7 @@ class Load:
         names = reduce(DataFrame.unionByName, [*from_editions, home, away]).filter(F.col("name").isNotNull())
         firsts = names.groupBy("name").agg(F.min("_first").alias("country_id"))
         return self.stage(firsts.join(self.confederations, F.col("name") == F.col("_cname"), "left")
-                          .select("country_id", "name", "confederation"))
+                          .select("country_id", "name", "confederation"), "teams")
 
     @cached_property
     def resolved_match_lines(self) -> DataFrame:
@@ -194,7 +199,7 @@ class Load:
             stage.alias("stage"), stage_round(stage).alias("round_num"),
             extract_match_date(F.col("datetime")).alias("match_date"),
             F.when(attendance != 0, attendance).alias("attendance"),
-            stadium.alias("venue"), city.alias("city")))
+            stadium.alias("venue"), city.alias("city")), "resolved_match_lines")
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -207,7 +212,7 @@ class Load:
         return self.stage(r.select(
             "line_no", "source_match_id", F.col("year_num").cast("int").alias("year"),
             "home_team", "away_team", "home_score", "away_score", "stage", "round_num",
-            "match_date", "attendance", "venue", "city", F.lit(False).alias("is_deleted")))
+            "match_date", "attendance", "venue", "city", F.lit(False).alias("is_deleted")), "matches")
 
     @cached_property
     def match_fates(self) -> DataFrame:
@@ -259,7 +264,7 @@ class Load:
         named = self.canonical(pairs, "raw", "team_name").join(
             self.teams.select(F.col("name").alias("team_name")), "team_name", "left_semi")
         return self.stage(named.groupBy("team_code")
-                          .agg(F.min_by("team_name", F.struct("line_no", "side")).alias("team_name")))
+                          .agg(F.min_by("team_name", F.struct("line_no", "side")).alias("team_name")), "team_codes")
 
     @cached_property
     def match_by_source(self) -> DataFrame:
@@ -285,7 +290,7 @@ class Load:
                   .when(F.col("_match_line").isNull(), F.lit("unknown_match"))
                   .when(F.col("team").isNull(), F.lit("unknown_code")))
         parsed = F.when(reason.isNull() & F.col("event").isNotNull(), parsed_tokens(F.col("event")))
-        return self.stage(j.withColumn("reason", reason).withColumn("parsed", parsed))
+        return self.stage(j.withColumn("reason", reason).withColumn("parsed", parsed), "roster_lines")
 
     @cached_property
     def kept_roster(self) -> DataFrame:
@@ -408,8 +413,13 @@ class Load:
                 "players": players, "match_events": events, "player_stats": stats}
 
 
+# A single report over the load writes only the roster step, its largest and
+# most reused one; the full refresh writes every step that several tables use.
+SINGLE_JOB_STAGED = frozenset({"roster_lines"})
+
+
 def _load(spark: SparkSession, source) -> Load:
-    return Load(catalog(spark, source))
+    return Load(catalog(spark, source), materialize=SINGLE_JOB_STAGED)
 
 
 # ---------------------------------------------------------------------------
@@ -430,7 +440,7 @@ def load_teams(spark: SparkSession, source) -> DataFrame:
 def dedup_match_sheet(spark: SparkSession, source) -> DataFrame:
     """The first usable line per source match id, all sheet columns unchanged."""
     t = catalog(spark, source)
-    return Load(t).dedup_lines.select(*t.match_sheet.columns)
+    return Load(t, materialize=SINGLE_JOB_STAGED).dedup_lines.select(*t.match_sheet.columns)
 
 
 def load_venues(spark: SparkSession, source) -> DataFrame:
@@ -503,7 +513,7 @@ def load_all_tables(spark: SparkSession, source, out: str | None = None) -> Data
     lost executor recomputes at most one step; a run that stops part-way never
     publishes, leaving the previous snapshot current, and a rerun starts from
     the sheets again with the same result."""
-    ld = _load(spark, source)
+    ld = Load(catalog(spark, source), materialize=STAGED)
     snap = Snapshot(spark, job_root(spark, "load_all_tables", out))
     tables = ld.stored_tables()
     order = ("tournaments", "countries", "venues", "matches", "players", "match_events", "player_stats")
