@@ -1,0 +1,58 @@
+"""Set-based table changes that work on any table: insert-if-absent,
+replace-by-key, soft delete by ids, and resolving parent names to keys.
+
+Each takes the current table and a DataFrame of changes and returns the new
+table; none reads or writes storage, so callers decide when to publish.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, functions as F
+
+from matchframe.operators.rows import keep_first
+
+
+def insert_if_absent(table: DataFrame, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``table`` plus the rows whose ``key`` it does not hold yet; among new rows
+    sharing a key, the first by ``order`` wins. Rows with a null key part are
+    refused, like a NOT NULL unique key. Idempotent."""
+    key = list(key)
+    cond = None
+    for c in key:
+        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
+    fresh = keep_first(rows.filter(cond), key, order)
+    fresh = fresh.join(table.select(*key), key, "left_anti")
+    return table.unionByName(fresh.select(*table.columns))
+
+
+def upsert_replace(table: DataFrame, rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """``table`` with every row replaced by the last change (highest ``order``)
+    for its ``key``; keys not in the table are added."""
+    key = list(key)
+    last = rows.groupBy(*key).agg(F.max_by(F.struct(*[c for c in table.columns if c not in key]), order)
+                                  .alias("__row"))
+    latest = last.select(*key, "__row.*")
+    kept = table.join(latest.select(*key), key, "left_anti")
+    return kept.unionByName(latest.select(*table.columns))
+
+
+def soft_delete_rows(table: DataFrame, ids: DataFrame, key: str, flag: str = "is_deleted") -> DataFrame:
+    """Set ``flag`` on the rows whose ``key`` is in ``ids``; other rows and
+    related tables are untouched. Deleting a deleted row changes nothing."""
+    hit = ids.select(F.col(key).alias("__hit")).distinct()
+    j = table.join(hit, F.col(key) == F.col("__hit"), "left")
+    return j.select(*[(F.col(flag) | F.col("__hit").isNotNull()).alias(flag) if c == flag else F.col(c)
+                      for c in table.columns])
+
+
+def resolve_keys(rows: DataFrame, references: Sequence[tuple[str, DataFrame, str, str, str]]) -> DataFrame:
+    """Replace parent names by parent keys. Each reference is (name column in
+    ``rows``, parent table, parent's name column, parent's key column, output
+    column); a name with no parent gives null. Parents must be unique by name."""
+    out = rows
+    for name_col, parent, parent_name, parent_key, target in references:
+        lookup = parent.select(F.col(parent_name).alias(f"__n_{target}"), F.col(parent_key).alias(target))
+        out = out.join(lookup, out[name_col] == lookup[f"__n_{target}"], "left").drop(f"__n_{target}")
+    return out
