@@ -26,6 +26,7 @@ are unique and stable without any global numbering pass.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -379,12 +380,13 @@ class Load:
 
     # -- stored tables -------------------------------------------------------
 
-    def stored_tables(self) -> dict[str, DataFrame]:
-        """The seven stored tables with surrogate ids and foreign keys resolved."""
-        spark = self.t.edition_sheet.sparkSession
+    def stored_tables(self, loaded_at: datetime | None = None) -> dict[str, DataFrame]:
+        """The seven stored tables with surrogate ids and foreign keys resolved.
+        ``created_at`` is ``loaded_at`` (null when not given), so a rerun of the
+        same sheets gives identical tables."""
+        created = F.lit(loaded_at).cast("timestamp")
         tournaments = self.editions.select(F.col("year").cast("long").alias("tournament_id"), "*")
-        countries = self.teams.select("country_id", "name", "confederation",
-                                      F.current_timestamp().alias("created_at"))
+        countries = self.teams.select("country_id", "name", "confederation", created.alias("created_at"))
         team_ids = self.teams.select("country_id", "name")
         venues = self.venues
         m = (self.matches
@@ -396,7 +398,7 @@ class Load:
         matches = m.select(
             F.col("line_no").alias("match_id"), F.col("year").cast("long").alias("tournament_id"), "venue_id",
             "home_team_id", "away_team_id", "home_score", "away_score", "stage", "round_num", "match_date",
-            "attendance", "is_deleted", F.current_timestamp().alias("created_at"))
+            "attendance", "is_deleted", created.alias("created_at"))
         players = self.players.join(team_ids.withColumnRenamed("name", "team"), "team").select(
             "player_id", "name", "country_id", "position", "birth_year", "is_deleted")
         pkey = self.players.select("player_id", F.col("name").alias("player_name"), "team")
@@ -408,7 +410,6 @@ class Load:
         stats = self.player_stats.join(pkey, ["player_name", "team"]).select(
             "stat_id", "player_id", F.col("year").cast("long").alias("tournament_id"), "goals", "assists",
             "matches_played")
-        del spark
         return {"tournaments": tournaments, "countries": countries, "venues": venues, "matches": matches,
                 "players": players, "match_events": events, "player_stats": stats}
 
@@ -504,7 +505,8 @@ def clean_team_names(spark: SparkSession, source) -> DataFrame:
             .select("raw_name", "canonical_name", "confederation", "lines"))
 
 
-def load_all_tables(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+def load_all_tables(spark: SparkSession, source, out: str | None = None,
+                    loaded_at: datetime | None = None) -> DataFrame:
     """Full refresh: build the seven stored tables, the quarantine and the load
     report into one new snapshot, publish it only after everything is written,
     and return the row count of each stored table.
@@ -515,7 +517,7 @@ def load_all_tables(spark: SparkSession, source, out: str | None = None) -> Data
     the sheets again with the same result."""
     ld = Load(catalog(spark, source), materialize=STAGED)
     snap = Snapshot(spark, job_root(spark, "load_all_tables", out))
-    tables = ld.stored_tables()
+    tables = ld.stored_tables(loaded_at)
     order = ("tournaments", "countries", "venues", "matches", "players", "match_events", "player_stats")
     written = {name: snap.write(name, tables[name]) for name in order}
     snap.write("quarantine_match_lines", ld.match_quarantine())
