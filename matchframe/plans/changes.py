@@ -229,28 +229,23 @@ class ChangeBatch:
         player = F.when(is_insert, F.lit(self.id_bases["p"]) + F.col("seq")).otherwise(F.col("record_id"))
         return j.select("*", player.alias("_player"), static.alias("_static"))
 
-    def _judge(self, candidates: DataFrame, verdicts: DataFrame) -> DataFrame:
-        """One round: judge every candidate against the holdings implied by
-        ``verdicts`` (seq, applied) of the previous round.
+    def _judge(self, probes: DataFrame, held: DataFrame) -> DataFrame:
+        """One round: judge every probe (seq, player, name, cid) against the
+        holdings ``held`` (player, name, cid, t) implied by the previous round.
 
         Positions order everything: stored holdings come first, then each post
         at ``2*seq`` (its check) and ``2*seq + 1`` (its claim, when applied), so
         a check sees exactly the claims and releases of lower seqs."""
         bits = self.scan_bits
         pair_type = "struct<name:string,cid:bigint>"
-        stored = self.t.players.select(F.col("player_id").alias("player"), "name",
-                                       F.col("country_id").alias("cid"), F.lit(STORED_AT).alias("t"))
-        applied = (candidates.join(verdicts.filter("applied"), "seq", "left_semi")
-                   .select("player", "name", "cid", F.col("seq").alias("t")))
-        held = stored.unionByName(applied)
         claim_pos = F.col("t") * 2 + 1
         # Per player: the pair held just before each claim (which the claim
         # releases) and just before each check (the player's own pair).
         per_player = (held.select("player", claim_pos.alias("pos"), F.struct("name", "cid").alias("pair"),
                                   F.lit(None).cast("long").alias("probe"))
-                      .unionByName(candidates.select("player", (F.col("seq") * 2).alias("pos"),
-                                                     F.lit(None).cast(pair_type).alias("pair"),
-                                                     F.col("seq").alias("probe"))))
+                      .unionByName(probes.select("player", (F.col("seq") * 2).alias("pos"),
+                                                 F.lit(None).cast(pair_type).alias("pair"),
+                                                 F.col("seq").alias("probe"))))
         scanned = last_before(per_player, ["player"], "pos", "pair", "prev", bits)
         own = scanned.filter(F.col("probe").isNotNull()).select(F.col("probe").alias("seq"), F.col("prev").alias("cur"))
         releases = scanned.filter(F.col("probe").isNull() & F.col("prev").isNotNull()).select(
@@ -258,13 +253,13 @@ class ChangeBatch:
             F.lit(None).cast("long").alias("probe"))
         claims = held.select("name", "cid", claim_pos.alias("pos"), F.lit(1).alias("delta"),
                              F.lit(None).cast("long").alias("probe"))
-        checks = candidates.select("name", "cid", (F.col("seq") * 2).alias("pos"), F.lit(0).alias("delta"),
-                                   F.col("seq").alias("probe"))
+        checks = probes.select("name", "cid", (F.col("seq") * 2).alias("pos"), F.lit(0).alias("delta"),
+                               F.col("seq").alias("probe"))
         deltas = claims.unionByName(releases).unionByName(checks)
         # Holders of each pair just before each check: a running sum per pair.
         active = (prefix_sum(deltas, ["name", "cid"], "pos", "delta", "active", bits)
                   .filter(F.col("probe").isNotNull()).select(F.col("probe").alias("seq"), "active"))
-        judged = candidates.join(active, "seq").join(own, "seq")
+        judged = probes.join(active, "seq").join(own, "seq")
         own_holds = F.coalesce((F.col("cur.name") == F.col("name")) & (F.col("cur.cid") == F.col("cid")),
                                F.lit(False))
         others = F.col("active") - F.when(own_holds, 1).otherwise(0)
@@ -273,22 +268,45 @@ class ChangeBatch:
     @cached_property
     def player_verdicts(self) -> DataFrame:
         """(seq, applied) of every statically valid player post, resolved to the
-        one-by-one result."""
+        one-by-one result.
+
+        A post whose pair no other player ever holds or claims is applied
+        whatever the order, so the rounds run only over contested pairs and the
+        players that hold or claim them (with every event of those players, so
+        their releases are known)."""
+        work = self._work
         candidates = write_table(
             self.player_posts.filter(F.col("_static").isNull()).select(
                 "seq", F.col("_player").alias("player"), F.col("_name").alias("name"),
                 F.col("_cid").alias("cid")),
-            f"{self._work}/player_candidates")
-        verdicts = candidates.select("seq", F.lit(True).alias("applied"))
+            f"{work}/player_candidates")
+        stored = self.t.players.select(F.col("player_id").alias("player"), "name", F.col("country_id").alias("cid"))
+        claimants = stored.unionByName(candidates.select("player", "name", "cid")).distinct()
+        contested_pairs = write_table(
+            claimants.groupBy("name", "cid").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+            .select("name", "cid"), f"{work}/contested_pairs")
+        contested = write_table(candidates.join(contested_pairs, ["name", "cid"], "left_semi"),
+                                f"{work}/contested_posts")
+        relevant = write_table(claimants.join(contested_pairs, ["name", "cid"], "left_semi").select("player")
+                               .distinct(), f"{work}/relevant_players")
+        fixed = (stored.join(relevant, "player", "left_semi").withColumn("t", F.lit(STORED_AT))
+                 .unionByName(candidates.join(contested.select("seq"), "seq", "left_anti")
+                              .join(relevant, "player", "left_semi")
+                              .select("player", "name", "cid", F.col("seq").alias("t"))))
+        fixed = write_table(fixed, f"{work}/fixed_holdings")
+        verdicts = contested.select("seq", F.lit(True).alias("applied"))
         # Terminates: each round settles at least the lowest-seq post still wrong.
         for rnd in itertools.count():
-            nxt = write_table(self._judge(candidates, verdicts), f"{self._work}/verdicts_{rnd:04d}")
+            applied = (contested.join(verdicts.filter("applied"), "seq", "left_semi")
+                       .select("player", "name", "cid", F.col("seq").alias("t")))
+            nxt = write_table(self._judge(contested, fixed.unionByName(applied)), f"{work}/verdicts_{rnd:04d}")
             changed = (nxt.join(verdicts.withColumnRenamed("applied", "prev"), "seq")
                        .filter(F.col("applied") != F.col("prev")).limit(1).count())
             verdicts = nxt
             if changed == 0:
                 break
-        return verdicts
+        free = candidates.join(contested.select("seq"), "seq", "left_anti").select("seq", F.lit(True).alias("applied"))
+        return verdicts.unionByName(free)
 
     @cached_property
     def _work(self) -> str:
