@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from matchframe.functions.numbers import ratio_2dp
 from matchframe.functions.stages import stage_bucket
@@ -467,3 +467,31 @@ def player_careers(spark: SparkSession, source) -> DataFrame:
                     "first_year", "last_year",
                     F.coalesce("yellow_cards", F.lit(0)).cast("long").alias("yellow_cards"),
                     F.coalesce("red_cards", F.lit(0)).cast("long").alias("red_cards")))
+
+
+def edition_standings(spark: SparkSession, source) -> DataFrame:
+    """Per real edition and team: played, won, drawn, lost, goals for and
+    against and points (3 a win, 1 a draw) over live matches of two different
+    teams, ranked within the edition by points, goal difference, goals for,
+    then team id.
+
+    The per-team aggregate is partial per partition; the ranking window is
+    per edition over one row per team, so it never holds match rows."""
+    t = catalog(spark, source)
+    m = live(t.matches).filter(F.col("home_team_id") != F.col("away_team_id"))
+    s = team_sides(m, "tournament_id")
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    agg = s.groupBy("tournament_id", F.col("team_id").alias("country_id")).agg(
+        F.count("*").alias("played"), F.count_if(gf > ga).alias("won"), F.count_if(gf == ga).alias("drawn"),
+        F.count_if(gf < ga).alias("lost"), F.sum(gf).cast("long").alias("goals_for"),
+        F.sum(ga).cast("long").alias("goals_against"))
+    points = (F.col("won") * 3 + F.col("drawn")).cast("long")
+    editions = real_editions(t.tournaments).select("tournament_id", "year")
+    names = t.countries.select("country_id", F.col("name").alias("team"))
+    j = agg.join(editions, "tournament_id").join(names, "country_id").withColumn("points", points)
+    w = Window.partitionBy("tournament_id").orderBy(
+        F.col("points").desc(), (F.col("goals_for") - F.col("goals_against")).desc(), F.col("goals_for").desc(),
+        F.col("country_id"))
+    return j.withColumn("position", F.row_number().over(w).cast("int")).select(
+        "tournament_id", "year", "position", "country_id", "team", "played", "won", "drawn", "lost",
+        "goals_for", "goals_against", "points")

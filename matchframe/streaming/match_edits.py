@@ -1,10 +1,11 @@
 """Apply match edit and delete posts continuously as they arrive.
 
 The posts are read as a file stream with a declared schema. Each post is
-validated by the same rules as a batch edit; a stream-static join keeps only
-posts about stored matches. A stateful aggregate keyed by match keeps the
-valid edit with the highest seq and whether any delete arrived; both are
-order-free and unchanged by a replayed post. Every micro-batch writes the
+validated by the same rules as a batch edit. A stateful aggregate keyed by
+match keeps the valid edit with the highest seq and whether any delete
+arrived; both are order-free and unchanged by a replayed post. Posts naming
+no stored match are dropped when the rows are read, by the join with the
+stored matches, so the stream itself never rescans that large table. Every micro-batch writes the
 matches whose state changed into its own folder (replaced if the batch is run
 again), and the checkpoint records progress, so a restart neither loses nor
 repeats posts. The current rows are the newest written state of each match,
@@ -23,13 +24,15 @@ from matchframe.sources.tables import job_root
 RESULT_COLUMNS = ("match_id", "home_score", "away_score", "stage", "attendance", "match_date", "is_deleted")
 
 
-def edit_state(posts: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per stored match with a valid edit or a delete post: the latest valid
-    edit (by seq) and whether a delete post arrived. Works on a stream or a batch."""
+def edit_state(posts: DataFrame) -> DataFrame:
+    """Per match id with a valid edit or a delete post: the latest valid edit
+    (by seq) and whether a delete post arrived. Works on a stream or a batch.
+
+    Whether the id names a stored match is checked when rows are read
+    (:func:`current_rows`), so a micro-batch never scans the matches table."""
     m = posts.filter((F.col("target") == "matches") & F.col("action").isin("UPDATE", "DELETE")
                      & F.col("record_id").isNotNull())
-    stored = matches.select(F.col("match_id").alias("record_id"))
-    known = parse_match_edit(m).join(stored, "record_id")
+    known = parse_match_edit(m)
     valid_edit = (F.col("action") == "UPDATE") & ~F.col("_bad")
     return known.filter(valid_edit | (F.col("action") == "DELETE")).groupBy(
         F.col("record_id").alias("match_id")).agg(
@@ -48,7 +51,7 @@ def current_rows(state: DataFrame, matches: DataFrame) -> DataFrame:
     return j.select("match_id", *cols, deleted)
 
 
-def run_stream(spark: SparkSession, posts_path: str, matches: DataFrame, out: str) -> None:
+def run_stream(spark: SparkSession, posts_path: str, out: str) -> None:
     """Process every post available under ``posts_path`` (a folder that receives
     post files, or one file) and stop; progress is kept in ``out``'s checkpoint,
     so running again picks up only new posts."""
@@ -60,7 +63,7 @@ def run_stream(spark: SparkSession, posts_path: str, matches: DataFrame, out: st
         folder, name = folder.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
     posts = reader.parquet(folder)
-    state = edit_state(posts, matches)
+    state = edit_state(posts)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -85,10 +88,10 @@ def stream_match_edits(spark: SparkSession, source, out: str | None = None) -> D
     if t.root is None:
         raise ValueError("the stream reads change posts from a folder")
     root = job_root(spark, "stream_match_edits", out)
-    run_stream(spark, t.path("change_posts"), t.matches, root)
+    run_stream(spark, t.path("change_posts"), root)
     return current_rows(latest_state(spark, root), t.matches)
 
 
 def batch_match_edits(t: Catalog) -> DataFrame:
     """The same result computed as one batch job, for checking the stream."""
-    return current_rows(edit_state(t.change_posts, t.matches), t.matches)
+    return current_rows(edit_state(t.change_posts), t.matches)
