@@ -68,13 +68,13 @@ def round_trip_of(flat: DataFrame, recomposed: DataFrame) -> DataFrame:
 def flatten_matches(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Replace the flat match table with one wide row per stored match."""
     t = catalog(spark, source)
-    return write_table(flat_matches_of(t), f"{job_root(spark, 'reshape', out)}/flat_matches")
+    return write_table(flat_matches_of(t), f"{job_root(spark, 'flatten_matches', out)}/flat_matches")
 
 
 def decompose_matches(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Write the edition, team, venue and match-fact tables; return the facts."""
     t = catalog(spark, source)
-    root = job_root(spark, "reshape", out)
+    root = job_root(spark, "decompose_matches", out)
     written = {name: write_table(df, f"{root}/{name}") for name, df in decomposed_of(t).items()}
     return written["match_facts"]
 
@@ -102,7 +102,7 @@ def players_split_of(t: Catalog) -> dict[str, DataFrame]:
 def decompose_players(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Write the player, stats and event projections; return the player table."""
     t = catalog(spark, source)
-    root = job_root(spark, "reshape", out)
+    root = job_root(spark, "decompose_players", out)
     written = {name: write_table(df, f"{root}/{name}") for name, df in players_split_of(t).items()}
     return written["players"]
 
@@ -112,7 +112,7 @@ def normal_forms(spark: SparkSession, source, out: str | None = None) -> DataFra
     then check the match round trip on the written tables. One row per written
     table with its row count and the round-trip verdict."""
     t = catalog(spark, source)
-    root = job_root(spark, "reshape", out)
+    root = job_root(spark, "normal_forms", out)
     written = {"flat_matches": write_table(flat_matches_of(t), f"{root}/flat_matches")}
     for name, df in decomposed_of(t).items():
         written[name] = write_table(df, f"{root}/{name}")

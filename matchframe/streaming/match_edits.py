@@ -14,6 +14,8 @@ laid over the stored values.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from matchframe.plans.changes import match_edit_values, parse_match_edit
@@ -87,8 +89,10 @@ def stream_match_edits(spark: SparkSession, source, out: str | None = None) -> D
     t = catalog(spark, source)
     if t.root is None:
         raise ValueError("the stream reads change posts from a folder")
-    root = job_root(spark, "stream_match_edits", out)
-    run_stream(spark, t.path("change_posts"), root)
+    posts = t.path("change_posts")
+    # Progress belongs to one stream of posts: the default folder is keyed by it.
+    root = out or f"{job_root(spark, 'stream_match_edits')}/{hashlib.sha1(posts.encode()).hexdigest()[:16]}"
+    run_stream(spark, posts, root)
     return current_rows(latest_state(spark, root), t.matches)
 
 
