@@ -541,7 +541,7 @@ def apply_change_posts(spark: SparkSession, source, out: str | None = None) -> D
     verdicts = snap.write("post_verdicts", b.verdicts)
     b.pin_verdicts(verdicts)
     for name, df in b.new_tables().items():
-        snap.write(name, df)
+        snap.write_stored(name, df)
     audit = b.audit().withColumnRenamed("seq", "log_id")
     old_audit = b._optional("audit_log")
     if old_audit is not None:

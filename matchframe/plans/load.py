@@ -519,7 +519,7 @@ def load_all_tables(spark: SparkSession, source, out: str | None = None,
     snap = Snapshot(spark, job_root(spark, "load_all_tables", out))
     tables = ld.stored_tables(loaded_at)
     order = ("tournaments", "countries", "venues", "matches", "players", "match_events", "player_stats")
-    written = {name: snap.write(name, tables[name]) for name in order}
+    written = {name: snap.write_stored(name, tables[name]) for name in order}
     snap.write("quarantine_match_lines", ld.match_quarantine())
     snap.write("quarantine_roster_lines", ld.roster_quarantine())
     snap.write("load_report", ld.report())

@@ -80,9 +80,10 @@ def cascade_delete_editions(spark: SparkSession, source, years: Sequence[int] =
     snap = Snapshot(spark, job_root(spark, "cascade_delete_editions", out))
     snap.write("tournaments", t.tournaments.join(removable, "tournament_id", "left_anti")
                .select(*t.tournaments.columns))
-    snap.write("matches", t.matches.join(removable, "tournament_id", "left_anti").select(*t.matches.columns))
-    snap.write("match_events", t.match_events.join(doomed_matches.select("match_id"), "match_id", "left_anti")
-               .select(*t.match_events.columns))
+    snap.write_stored("matches", t.matches.join(removable, "tournament_id", "left_anti")
+                      .select(*t.matches.columns))
+    snap.write_stored("match_events", t.match_events.join(doomed_matches.select("match_id"), "match_id",
+                                                          "left_anti").select(*t.match_events.columns))
     for unchanged in ("countries", "venues", "players", "player_stats"):
         snap.keep(unchanged, t)
     snap.publish()

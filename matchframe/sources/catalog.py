@@ -42,7 +42,11 @@ class Catalog:
             schema = ALL_TABLES.get(name)
             if schema is not None:
                 reader = reader.schema(schema)
-            self._frames[name] = reader.parquet(self.path(name))
+            df = reader.parquet(self.path(name))
+            if schema is not None:
+                # Partition columns come last when read; keep the declared order.
+                df = df.select(*schema.fieldNames())
+            self._frames[name] = df
         return self._frames[name]
 
     __getitem__ = table

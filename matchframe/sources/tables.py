@@ -25,6 +25,18 @@ MANIFEST = T.StructType([
 ])
 
 
+# How stored tables are laid out: matches are partitioned by edition (so edition
+# and year filters prune files, also dynamically through the editions join),
+# and facts are sorted by key within files so Parquet statistics skip row groups
+# on id lookups. Each task sorts only its own rows; nothing is shuffled for it.
+STORED_LAYOUT: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
+    "matches": (("tournament_id",), ("match_id",)),
+    "match_events": ((), ("match_id", "event_id")),
+    "players": ((), ("player_id",)),
+    "player_stats": ((), ("player_id", "tournament_id")),
+}
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing what is there) and return the
     written table read back, so later steps start from stored data, not lineage."""
@@ -59,6 +71,15 @@ class Snapshot:
         self.written[name] = write_table(df, f"{self.folder}/{name}.parquet", partition_by)
         return self.written[name]
 
+    def write_stored(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a stored table with its layout, read back with its declared schema."""
+        partition_by, sort_by = STORED_LAYOUT.get(name, ((), ()))
+        if partition_by or sort_by:
+            df = df.sortWithinPartitions(*partition_by, *sort_by)
+        self.write(name, df, partition_by)
+        self.written[name] = Catalog(self.spark, self.folder).table(name)
+        return self.written[name]
+
     def keep(self, name: str, source: Catalog) -> None:
         """Carry an unchanged table into the snapshot: linked by path when the
         source has it stored, written only when it exists solely in memory."""

@@ -59,3 +59,11 @@ def test_rerun_rebuilds_the_same_tables(spark, loaded):
         a = sorted(map(tuple, snap.table(name).collect()), key=repr)
         b = sorted(map(tuple, again.table(name).collect()), key=repr)
         assert a == b, name
+
+
+def test_year_search_prunes_match_partitions(spark, loaded):
+    _, _, _, snap = loaded
+    df = reports.search_matches(spark, snap, year=1994, team=None)
+    scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "FileScan parquet" in line and "matches.parquet" in line]
+    assert scans and all("dynamicpruningexpression(tournament_id" in line for line in scans)
