@@ -65,5 +65,5 @@ def test_year_search_prunes_match_partitions(spark, loaded):
     _, _, _, snap = loaded
     df = reports.search_matches(spark, snap, year=1994, team=None)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
-             if "FileScan parquet" in line and "matches.parquet" in line]
+             if "FileScan parquet" in line and "match_id#" in line]
     assert scans and all("dynamicpruningexpression(tournament_id" in line for line in scans)
