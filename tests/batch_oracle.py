@@ -4,7 +4,6 @@ from the rules, to check the set-based Spark jobs against."""
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 import re
 
