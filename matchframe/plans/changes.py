@@ -26,6 +26,7 @@ import itertools
 import uuid
 from functools import cached_property, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from matchframe.functions.dates import iso_date
@@ -101,9 +102,10 @@ class ChangeBatch:
     # -- inputs ----------------------------------------------------------------
 
     def _optional(self, name: str) -> DataFrame | None:
+        """The table if the source has it (an earlier application's log), else None."""
         try:
             return self.t.table(name)
-        except Exception:
+        except (AnalysisException, KeyError):
             return None
 
     @cached_property

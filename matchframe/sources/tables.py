@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from matchframe.session import scratch_root
@@ -102,7 +103,7 @@ def current_snapshot(spark: SparkSession, root: str) -> Catalog | None:
     try:
         manifest = spark.read.schema(MANIFEST).json(f"{root}/_manifest")
         latest = manifest.orderBy(F.col("snapshot_id").desc()).select("snapshot_id", "linked").first()
-    except Exception:
+    except AnalysisException:
         return None
     if latest is None:
         return None
