@@ -67,3 +67,17 @@ def test_year_search_prunes_match_partitions(spark, loaded):
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
              if "FileScan parquet" in line and "match_id#" in line]
     assert scans and all("dynamicpruningexpression(tournament_id" in line for line in scans)
+
+
+def test_large_lookup_falls_back_to_joins(spark, monkeypatch):
+    from matchframe.sources.catalog import Catalog
+    root = os.path.join(data_root(), "odd")
+    inlined = load.Load(Catalog(spark, root), materialize=False)
+    assert inlined.alias_map is not None and inlined.confederation_map is not None
+    monkeypatch.setattr(load, "LOOKUP_MAP_MAX", 0)
+    joined = load.Load(Catalog(spark, root), materialize=False)
+    assert joined.alias_map is None and joined.confederation_map is None
+    for step in ("teams", "matches", "team_codes", "players"):
+        a = sorted(map(tuple, getattr(inlined, step).collect()), key=repr)
+        b = sorted(map(tuple, getattr(joined, step).collect()), key=repr)
+        assert a == b, step
