@@ -33,6 +33,7 @@ from matchframe.functions.dates import iso_date
 from matchframe.functions.numbers import parse_strict_int
 from matchframe.functions.text import strip_ws
 from matchframe.operators.scans import DEFAULT_BUCKET_BITS, last_before, prefix_sum
+from matchframe.plans.maintenance import with_sentinel
 from matchframe.schemas import EDITION_FORM_FIELDS, MATCH_FORM_FIELDS, PLAYER_FORM_FIELDS
 from matchframe.session import scratch_root
 from matchframe.sources.catalog import Catalog, catalog
@@ -461,7 +462,8 @@ class ChangeBatch:
             "assists", "matches_played")
         stats = (t.player_stats.join(cs.select("player_id", "tournament_id"), ["player_id", "tournament_id"],
                                      "left_anti").select(*t.player_stats.columns).unionByName(cs))
-        tournaments = t.tournaments.unionByName(self.new_editions.drop("seq"))
+        # Career stats rows refer to edition 0, so it must exist when they are written.
+        tournaments = with_sentinel(t.tournaments.unionByName(self.new_editions.drop("seq")))
         return {"matches": matches, "players": players, "player_stats": stats, "tournaments": tournaments}
 
 

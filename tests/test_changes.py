@@ -141,3 +141,15 @@ def test_name_uniqueness_with_small_scan_buckets(spark, expected):
     got = batch.new_players.drop("_wc_goals", "_wc_matches")
     assert rows(got) == normalized(expected["sf0.01"]["new_players"])
     assert rows(batch.player_edits) == normalized(expected["sf0.01"]["player_edits"])
+
+
+def test_apply_adds_the_career_edition_when_missing(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    src = Catalog(spark, root)
+    without = src.with_tables(tournaments=src.tournaments.filter(F.col("tournament_id") != 0))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    changes.apply_change_posts(spark, without, out=out).collect()
+    snap = current_snapshot(spark, out)
+    assert snap.tournaments.filter(F.col("tournament_id") == 0).count() == 1
+    career = snap.player_stats.filter(F.col("tournament_id") == 0).count()
+    assert career > 0
