@@ -495,3 +495,25 @@ def edition_standings(spark: SparkSession, source) -> DataFrame:
     return j.withColumn("position", F.row_number().over(w).cast("int")).select(
         "tournament_id", "year", "position", "country_id", "team", "played", "won", "drawn", "lost",
         "goals_for", "goals_against", "points")
+
+
+def edition_top_scorers(spark: SparkSession, source, k: int = 5) -> DataFrame:
+    """The ``k`` leading scorers of each real edition from the stats rows of live
+    players whose team exists: position (1..k, ties broken by player id),
+    player, team, goals and matches in that edition.
+
+    Goals are summed per (edition, player) first; the ``row_number() <= k``
+    filter lets Spark keep a per-partition top-k before the edition shuffle, so
+    no task ever holds a whole edition's players."""
+    t = catalog(spark, source)
+    per = (t.player_stats.filter(F.col("tournament_id") != 0)
+           .groupBy("tournament_id", "player_id")
+           .agg(F.sum("goals").alias("goals"), F.sum("matches_played").alias("matches")))
+    players = live(t.players).select("player_id", F.col("name").alias("player"), "country_id")
+    countries = t.countries.select("country_id", F.col("name").alias("country"))
+    editions = real_editions(t.tournaments).select("tournament_id", "year")
+    j = per.join(players, "player_id").join(countries, "country_id").join(editions, "tournament_id")
+    w = Window.partitionBy("tournament_id").orderBy(F.col("goals").desc_nulls_last(), F.col("player_id"))
+    ranked = j.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= k)
+    return ranked.select("tournament_id", "year", "position", "player_id", "player", "country",
+                         F.col("goals").cast("long").alias("goals"), F.col("matches").cast("long").alias("matches"))

@@ -67,3 +67,8 @@ def test_head_to_head_records_are_symmetric(spark, sf001):
     flipped = reports.head_to_head_records(spark, base.with_tables(matches=swapped)).collect()
     assert sorted(r.asDict()["team_a"] + r.asDict()["team_b"] for r in flipped) == sorted(
         r.team_a + r.team_b for r in rows)
+
+
+def test_top_k_per_edition_limits_before_the_shuffle(spark, sf001):
+    text = plan_text(reports.edition_top_scorers(spark, sf001))
+    assert text.count("WindowGroupLimit") == 2

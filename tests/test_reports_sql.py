@@ -15,7 +15,7 @@ REPORTS = [
     "table_counts", "table_preview", "player_totals", "search_players", "top_scorers",
     "top_scorers_top15", "event_feed", "scorers_from_events", "team_appearances", "team_titles",
     "country_summary", "team_records", "head_to_head", "head_to_head_records", "player_careers",
-    "edition_standings",
+    "edition_standings", "edition_top_scorers",
 ]
 
 # Reports whose order is part of the result.
