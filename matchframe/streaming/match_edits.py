@@ -9,19 +9,21 @@ stored matches, so the stream itself never rescans that large table. Every micro
 matches whose state changed into its own folder (replaced if the batch is run
 again), and the checkpoint records progress, so a restart neither loses nor
 repeats posts. The current rows are the newest written state of each match,
-laid over the stored values.
+laid over the stored values. After catching up, the written states are folded
+into one compacted table, so reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from matchframe.plans.changes import match_edit_values, parse_match_edit
 from matchframe.schemas import CHANGE_POSTS
 from matchframe.sources.catalog import Catalog, catalog
-from matchframe.sources.tables import job_root
+from matchframe.sources.tables import job_root, write_table
 
 RESULT_COLUMNS = ("match_id", "home_score", "away_score", "stage", "attendance", "match_date", "is_deleted")
 
@@ -76,11 +78,35 @@ def run_stream(spark: SparkSession, posts_path: str, out: str) -> None:
     query.awaitTermination()
 
 
+def _state_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Written states with their batch id: the newest compacted table, plus the
+    micro-batches after it (pruned by the batch_id folder names)."""
+    batches = spark.read.parquet(f"{out}/state")
+    try:
+        compacted = spark.read.parquet(f"{out}/compacted")
+    except AnalysisException:
+        return batches
+    upto = compacted.agg(F.max("upto")).first()[0]
+    base = compacted.filter(F.col("upto") == upto).drop("upto")
+    return base.unionByName(batches.filter(F.col("batch_id") > upto))
+
+
 def latest_state(spark: SparkSession, out: str) -> DataFrame:
     """The newest written state of each match."""
-    written = spark.read.parquet(f"{out}/state")
-    return written.groupBy("match_id").agg(F.max_by(F.struct("edit", "deleted"), "batch_id").alias("s")).select(
-        "match_id", "s.edit", "s.deleted")
+    return (_state_rows(spark, out).groupBy("match_id")
+            .agg(F.max_by(F.struct("edit", "deleted", "batch_id"), "batch_id").alias("s"))
+            .select("match_id", "s.edit", "s.deleted"))
+
+
+def compact_state(spark: SparkSession, out: str) -> None:
+    """Fold every written state into one table (a new folder named by the last
+    batch folded), so later reads skip the micro-batches it covers."""
+    rows = _state_rows(spark, out)
+    newest = rows.groupBy("match_id").agg(F.max_by(F.struct("edit", "deleted", "batch_id"), "batch_id").alias("s"))
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    write_table(newest.select("match_id", "s.edit", "s.deleted", "s.batch_id"), f"{out}/compacted/upto={upto}")
 
 
 def stream_match_edits(spark: SparkSession, source, out: str | None = None) -> DataFrame:
@@ -93,6 +119,7 @@ def stream_match_edits(spark: SparkSession, source, out: str | None = None) -> D
     # Progress belongs to one stream of posts: the default folder is keyed by it.
     root = out or f"{job_root(spark, 'stream_match_edits')}/{hashlib.sha1(posts.encode()).hexdigest()[:16]}"
     run_stream(spark, posts, root)
+    compact_state(spark, root)
     return current_rows(latest_state(spark, root), t.matches)
 
 

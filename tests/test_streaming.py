@@ -47,10 +47,14 @@ def test_stream_restart_with_new_posts(spark, sf001):
     match_edits.run_stream(spark, posts_dir, out)
     first = match_edits.latest_state(spark, out).count()
     pq.write_table(table.slice(half - 50, table.num_rows - half + 50), os.path.join(posts_dir, "part-1.parquet"))
+    match_edits.compact_state(spark, out)
     match_edits.run_stream(spark, posts_dir, out)
     got = match_edits.current_rows(match_edits.latest_state(spark, out), matches)
     assert first > 0
     assert normalized([tuple(r) for r in got.collect()]) == expected_rows(sf001)
+    match_edits.compact_state(spark, out)
+    again = match_edits.current_rows(match_edits.latest_state(spark, out), matches)
+    assert normalized([tuple(r) for r in again.collect()]) == expected_rows(sf001)
 
 
 def test_stream_matches_sql(spark):
