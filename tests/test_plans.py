@@ -72,3 +72,9 @@ def test_head_to_head_records_are_symmetric(spark, sf001):
 def test_top_k_per_edition_limits_before_the_shuffle(spark, sf001):
     text = plan_text(reports.edition_top_scorers(spark, sf001))
     assert text.count("WindowGroupLimit") == 2
+
+
+def test_team_link_has_no_outer_join(spark, sf001):
+    text = plan_text(reports.team_appearances(spark, sf001))
+    assert "LeftOuter" not in text and "RightOuter" not in text and "FullOuter" not in text
+    assert "LeftAnti" in text
