@@ -90,3 +90,15 @@ def test_match_details_drops_unknown_edition_keeps_missing_venue(spark, small):
     ids = {r.match_id: r for r in reports.match_details(spark, small).collect()}
     assert set(ids) == {1, 2, 3, 4}
     assert ids[3].venue is None and ids[1].city == "North"
+
+
+def test_search_parameters(spark, sf001):
+    from pyspark.sql import functions as F
+    totals = reports.player_totals(spark, sf001)
+    top = [r.player_id for r in totals.orderBy(F.col("total_goals").desc(), "player_id").limit(15).collect()]
+    assert [r.player_id for r in reports.search_players(spark, sf001, search=None, country="").collect()] == top
+    finals = reports.search_matches(spark, sf001, year=None, team="", stage="Final").collect()
+    expected = reports.match_details(spark, sf001).filter(F.col("stage") == "Final").count()
+    assert len(finals) == expected and all(r.stage == "Final" for r in finals)
+    names = [r.name for r in reports.search_players(spark, sf001, search="a_a", country=None).collect()]
+    assert names and all("a" in n.lower() for n in names)
