@@ -78,3 +78,8 @@ def test_team_link_has_no_outer_join(spark, sf001):
     text = plan_text(reports.team_appearances(spark, sf001))
     assert "LeftOuter" not in text and "RightOuter" not in text and "FullOuter" not in text
     assert "LeftAnti" in text
+
+
+def test_reference_checks_broadcast_small_parents(spark, sf001):
+    text = plan_text(integrity.check_references(spark, sf001))
+    assert text.count("BroadcastHashJoin") >= 5 and "LeftAnti" in text
