@@ -20,6 +20,7 @@ looked up instead of being composed again.
 from __future__ import annotations
 
 import os
+import pickle
 import re
 import string
 from collections import defaultdict
@@ -28,6 +29,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from matchframe.llm.frames import read
@@ -215,9 +217,12 @@ class PieceTransducer:
         return text[1:] if self.add_mark and text.startswith(" ") else text
 
 
-def _coder(transducer, text_at: str):
+def _coder(shared, text_at: str):
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = transducer.value
+        # Unpacked once in a process, so later tasks there find what earlier ones remembered.
+        if "coder" not in shared.value:
+            shared.value["coder"] = pickle.loads(shared.value["packed"])
+        coder = shared.value["coder"]
         for whole in batches:
             for start in range(0, whole.num_rows, 256):
                 batch = whole.slice(start, 256)
@@ -241,7 +246,8 @@ def encode_texts(docs: DataFrame, transducer: PieceTransducer, id_col: str = "do
     text holds the mark itself or the model drops blanks. An empty text has no ids,
     a null text null ones. Repeated rows stay; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(transducer)  # its size is the vocabulary's
+    # Its size is the vocabulary's.
+    shared = docs.sparkSession.sparkContext.broadcast({"packed": cloudpickle.dumps(transducer)})
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     coded = rows.mapInArrow(_coder(shared, "text"), f"key {kind}, token_ids array<int>, round_trip boolean")
