@@ -9,24 +9,26 @@ ledger and never the texts again. All of it is built-in SQL functions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from matchframe.llm.frames import WORD, bind, count_chars, read, words
 
 
-def _rules() -> dict[str, Column]:
-    c = F.col
+def _rules(m: Column) -> dict[str, Column]:
+    """Each rule by name: true where a document with the measures ``m`` fails it."""
     return {
-        "few_words": c("n_words") < 10,
-        "repeated_windows": 100 * c("n_repeat_words") > 20 * c("n_words"),
-        "symbols": 100 * c("n_symbols") > 10 * c("n_words"),
-        "repeated_lines": 100 * c("n_dup_lines") > 30 * c("n_lines"),
-        "word_length": (c("word_chars") < 2 * c("n_words")) | (c("word_chars") > 25 * c("n_words")),
-        "capitals": 100 * c("n_capitals") > 40 * c("word_chars"),
+        "few_words": m["n_words"] < 10,
+        "repeated_windows": 100 * m["n_repeat_words"] > 20 * m["n_words"],
+        "symbols": 100 * m["n_symbols"] > 10 * m["n_words"],
+        "repeated_lines": 100 * m["n_dup_lines"] > 30 * m["n_lines"],
+        "word_length": (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 25 * m["n_words"]),
+        "capitals": 100 * m["n_capitals"] > 40 * m["word_chars"],
     }
 
 
+#: The rules in the order of their bits.
 RULE_NAMES = ("few_words", "repeated_windows", "symbols", "repeated_lines", "word_length", "capitals")
 
 
@@ -70,34 +72,36 @@ def repeated_window_words(tokens: Column, width: int = 5) -> Column:
     return bind(tokens, of).cast("long")
 
 
+def measures(text: Column) -> Column:
+    """What the rules look at, as a struct; zeros for a null text."""
+    lines = F.coalesce(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), F.array().cast("array<string>"))
+    return bind(words(text), lambda w: bind(lines, lambda x: F.struct(
+        F.size(w).cast("long").alias("n_words"), count_chars(text, WORD).alias("word_chars"),
+        count_chars(text, r"[#*$%&|<>]+").alias("n_symbols"),
+        (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        repeated_window_words(w).alias("n_repeat_words"), F.size(x).cast("long").alias("n_lines"),
+        count_chars(text, r"\p{Lu}+").alias("n_capitals"))))
+
+
+def failure_bits(m: Column) -> Column:
+    """One bit for each rule that a document with the measures ``m`` fails."""
+    rules = _rules(m)
+    return reduce(Column.bitwiseOR, [F.when(rules[name], F.lit(1 << i)).otherwise(0) for i, name in enumerate(RULE_NAMES)]).cast("long")
+
+
 def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, the measured values and ``failure_bits``.
 
     A null text has no words, as an empty one. Repeated rows are measured alike;
     other columns are ignored.
     """
-    text = F.col(text_col)
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    measured = docs.select(
-        F.col(id_col).alias("doc_id"),
-        bind(words(text), lambda w: F.struct(
-            F.size(w).cast("long").alias("n_words"), repeated_window_words(w).alias("n_repeat_words"))).alias("w"),
-        bind(lines, lambda x: F.struct(
-            F.size(x).cast("long").alias("n_lines"),
-            (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))).alias("l"),
-        count_chars(text, WORD).alias("word_chars"),
-        count_chars(text, r"[#*$%&|<>]+").alias("n_symbols"),
-        count_chars(text, r"\p{Lu}+").alias("n_capitals"))
-    flat = measured.select(
-        "doc_id", "w.n_words", "word_chars", "n_symbols", F.coalesce("l.n_dup_lines", F.lit(0)).alias("n_dup_lines"),
-        "w.n_repeat_words", F.greatest("l.n_lines", F.lit(0)).alias("n_lines"), "n_capitals")
-    bits = [F.when(failed, F.lit(1 << i)).otherwise(0) for i, failed in enumerate(_rules().values())]
-    return flat.withColumn("failure_bits", sum(bits[1:], bits[0]).cast("long"))
+    measured = docs.select(F.col(id_col).alias("doc_id"), measures(F.col(text_col)).alias("m"))
+    return measured.select("doc_id", "m.*", failure_bits(F.col("m")).alias("failure_bits"))
 
 
-def passes(policy: Policy) -> Column:
-    """Whether a ledger row passes ``policy``."""
-    return F.col("failure_bits").bitwiseAND(F.lit(policy.mask)) == 0
+def passes(policy: Policy, bits: Column | None = None) -> Column:
+    """Whether ``failure_bits``, by default the ledger's, pass ``policy``."""
+    return (F.col("failure_bits") if bits is None else bits).bitwiseAND(F.lit(policy.mask)) == 0
 
 
 def ablation(ledger: DataFrame, policy: Policy) -> DataFrame:
