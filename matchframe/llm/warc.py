@@ -116,14 +116,17 @@ def http_payload(content: bytes) -> bytes:
 
 def _member(data: bytes, at: int) -> tuple[bytes, int]:
     """The unpacked gzip member at ``at`` and its end; ValueError if it is damaged."""
-    unpack = zlib.decompressobj(31)
-    try:
-        out = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError(f"gzip: {e}") from e
-    if not unpack.eof:
-        raise ValueError("gzip: the member is cut short")
-    return out, len(data) - len(unpack.unused_data)
+    unpack, out, view = zlib.decompressobj(31), [], memoryview(data)
+    # In small steps: what is left over at the end is copied, and would else be the rest of the file.
+    while not unpack.eof:
+        if at >= len(data):
+            raise ValueError("gzip: the member is cut short")
+        try:
+            out.append(unpack.decompress(view[at:at + 4096]))
+        except zlib.error as e:
+            raise ValueError(f"gzip: {e}") from e
+        at = min(len(data), at + 4096)
+    return b"".join(out), at - len(unpack.unused_data)
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes, str | None]]:
