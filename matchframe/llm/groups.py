@@ -1,17 +1,18 @@
 """Group similar rows that share buckets, without listing the pairs of a bucket.
 
 A bucket may hold a large part of all rows. So each row is first compared with
-its bucket's leader, the least id there, which takes as many pairs as there are
-rows. Rows linked so far form groups; only buckets that still hold several
-groups need more, and there rows of different groups are compared. In the end
-every two rows that share a bucket are compared or in one group.
+one other: the leader (the least id) of the largest bucket it is in. Rows linked
+so far form groups, and what is in one group needs no more comparing. Then rows
+meet the leaders of their other buckets, and last all rows of other groups in
+buckets that still hold several. In the end every two rows that share a bucket
+are compared or in one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from matchframe.llm.frames import staged
 
@@ -40,24 +41,43 @@ def connected(links: DataFrame) -> DataFrame:
     return label if label is not None else edges.select(F.col("a").alias("id"), F.col("b").alias("group"))
 
 
-def group_by_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """``bucket, id, leader, n`` for the rows of ``members`` (``bucket, id``) whose bucket
+    holds several ids. One shuffle of two numbers a row, and a bucket passes through
+    its task as a stream that spills, so its size is no matter for memory."""
+    whole = Window.partitionBy("bucket")
+    return staged(members.select("bucket", "id", F.min("id").over(whole).alias("leader"), F.max("id").over(whole).alias("last"),
+                                 F.count("*").over(whole).alias("n")).filter("leader < last").drop("last"), "shared-buckets")
+
+
+def group_by_buckets(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``id, group`` for the ids that are linked to another one.
 
-    ``members`` has ``bucket`` and ``id``, written already; ``verify`` takes distinct
-    pairs ``a, b`` (a < b) and returns those that are similar.
+    ``shared`` comes from :func:`shared_buckets`; ``verify`` takes distinct pairs
+    ``a, b`` (a < b) and returns those that are similar.
     """
-    leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
-    shared = staged(members.join(leaders.select("bucket", "leader"), "bucket"), "shared-buckets")
-    links = staged(verify(shared.filter("id > leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
-                   .select("a", "b"), "leader-links")
-    grouped = connected(links)
-
-    held = shared.join(grouped, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    several = held.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y").select("bucket")
-    # Leaders have met all others of their bucket.
-    rest = staged(held.filter("id > leader").join(several, "bucket").select("bucket", "id", "group"), "several-groups")
+    links = groups = None
+
+    def held() -> DataFrame:
+        """The rows with their group so far."""
+        return shared.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+
+    def add(pairs: DataFrame) -> None:
+        nonlocal links, groups
+        found = staged(verify(pairs).select("a", "b"), "similar")
+        if groups is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = connected(links)
+
+    followers = F.col("id") > F.col("leader")
+    add(shared.filter(followers).groupBy("id").agg(F.max_by("leader", F.struct("n", "bucket")).alias("a"))
+        .select("a", F.col("id").alias("b")))
+    lead = groups.select(F.col("id").alias("leader"), F.col("group").alias("lead"))
+    add(held().filter(followers).join(lead, "leader", "left").filter(F.col("group") != F.coalesce("lead", "leader"))
+        .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
+    several = held().groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y").select("bucket")
+    rest = staged(held().filter(followers).join(several, "bucket").select("bucket", "id", "group"), "several-groups")
     other = rest.select("bucket", F.col("id").alias("b"), F.col("group").alias("other"))
-    pairs = (rest.join(other, "bucket").filter((F.col("id") < F.col("b")) & (F.col("group") != F.col("other")))
-             .select(F.col("id").alias("a"), "b").distinct())
-    more = staged(verify(pairs).select("a", "b"), "other-links")
-    return grouped if more.isEmpty() else connected(more.union(links))
+    add(rest.join(other, "bucket").filter((F.col("id") < F.col("b")) & (F.col("group") != F.col("other")))
+        .select(F.col("id").alias("a"), "b").distinct())
+    return groups

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from matchframe.llm.frames import read, staged
-from matchframe.llm.groups import group_by_buckets
+from matchframe.llm.groups import group_by_buckets, shared_buckets
 
 WINDOW = 5
 #: 32 bands of 8 places: two texts with similarity 0.8 share a band with chance 0.997.
@@ -124,10 +124,8 @@ def near_copy_groups(docs: DataFrame, similarity: float = 0.8, id_col: str = "do
         _signatures, "id long, copy string, n long, bands array<long>"), "signatures")
     classes = staged(signed.filter("n > 0").groupBy("copy").agg(F.min("id").alias("first"), F.first("n").alias("n"),
                                                                 F.first("bands").alias("bands")), "different-texts")
-    members = staged(classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id")), "bands")
-
-    open_ = members.groupBy("bucket").agg(F.min("id").alias("x"), F.max("id").alias("y")).filter("x < y").select("bucket")
-    wanted = members.join(open_, "bucket").select("id").distinct()
+    shared = shared_buckets(classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id")))
+    wanted = shared.select("id").distinct()
     sets = staged(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, items array<int>")
                   .dropDuplicates(["id"]), "shingle-sets")
 
@@ -141,7 +139,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = 0.8, id_col: str = "do
                 .join(sets.withColumnsRenamed({"id": "b", "items": "items_b"}), "b")
                 .filter(both >= similarity * (F.size("items_a") + F.size("items_b") - both)))
 
-    grouped = group_by_buckets(members, verify)
+    grouped = group_by_buckets(shared, verify)
     first = classes.select("copy", "first").join(grouped, F.col("first") == F.col("id"), "left").select(
         "copy", F.coalesce("group", "first").alias("group"))
     return signed.select("id", F.when(F.col("n") > 0, F.col("copy")).alias("copy")).join(first, "copy", "left").select(
