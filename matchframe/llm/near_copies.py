@@ -126,7 +126,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = 0.8, id_col: str = "do
                                                                 F.first("bands").alias("bands")), "different-texts")
     shared = shared_buckets(classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id")))
     wanted = shared.select("id").distinct()
-    sets = staged(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, items array<int>")
+    sets = staged(texts.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(_sets, "id long, items array<int>")
                   .dropDuplicates(["id"]), "shingle-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
