@@ -13,6 +13,9 @@ GROUPED_INT = r"^([0-9]+|[0-9]{1,3}([.,][0-9]{3})+)$"
 # Integers as posted in forms: an optional minus sign and ASCII digits.
 STRICT_INT = r"^-?[0-9]+$"
 
+# Decimal numbers as written in sheets, with an optional exponent.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def parse_grouped_int(c: Column) -> Column:
     """Read a possibly digit-grouped whole number; null when it is anything else."""
@@ -27,7 +30,9 @@ def parse_strict_int(c: Column) -> Column:
 
 def parse_truncated_int(c: Column, default: int = 0) -> Column:
     """Read a decimal number and truncate it toward zero; ``default`` if unreadable."""
-    return F.coalesce(strip_ws(c).try_cast("double").try_cast("int"), F.lit(default))
+    t = strip_ws(c)
+    # The cast alone would also read Java's own forms, such as 2d and 0x1p3.
+    return F.coalesce(F.when(t.rlike(DECIMAL), t.try_cast("double").try_cast("int")), F.lit(default))
 
 
 def ratio_2dp(num: Column, den: Column) -> Column:

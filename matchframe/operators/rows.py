@@ -1,4 +1,4 @@
-"""Keep-first, ranking and bounded broadcast."""
+"""Keep-first, ranking and dense keys."""
 
 from __future__ import annotations
 
@@ -43,14 +43,6 @@ def top_ranked(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows``
-    rows; a larger side is returned unhinted and joins by shuffle instead."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def assign_keys(df: DataFrame, order: Sequence[ColumnLike], key: str, start: int = 1,
                 partitions: int | None = None) -> DataFrame:
     """Add dense surrogate keys ``start, start+1, ...`` following ``order``.
@@ -71,16 +63,3 @@ def assign_keys(df: DataFrame, order: Sequence[ColumnLike], key: str, start: int
                         "__pid")
     return keyed.withColumn(key, F.lit(start) + F.col("__offset") + F.col("__local")).drop(
         "__pid", "__local", "__offset")
-
-
-def lookup_map(df: DataFrame, key: str, value: str, max_entries: int) -> Column | None:
-    """A literal map column of ``key -> value`` when ``df`` has at most
-    ``max_entries`` rows (one bounded fetch checks and reads it), else None so
-    the caller joins instead. Keys must be unique; null keys are skipped."""
-    rows = df.select(key, value).filter(F.col(key).isNotNull()).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        return None
-    if not rows:
-        return F.create_map().cast(f"map<{df.schema[key].dataType.simpleString()},"
-                                   f"{df.schema[value].dataType.simpleString()}>")
-    return F.create_map(*[F.lit(x) for r in rows for x in (r[0], r[1])])

@@ -36,18 +36,12 @@ from matchframe.functions.events import GOAL_TYPES, parsed_tokens
 from matchframe.functions.numbers import parse_grouped_int, parse_strict_int, parse_truncated_int
 from matchframe.functions.stages import stage_round
 from matchframe.functions.text import clean_text, strip_ws
-from matchframe.operators.rows import bounded_broadcast, keep_first, lookup_map
+from matchframe.operators.rows import keep_first
 from matchframe.plans.maintenance import SENTINEL_HOST
 from matchframe.sources.catalog import Catalog, catalog
 from matchframe.session import scratch_root
 from matchframe.sources.tables import Snapshot, job_root, write_table
 
-# The team-name lookup is a fixed reference list. Up to LOOKUP_MAP_MAX entries it
-# is inlined as a literal map after one bounded fetch; larger, it is joined,
-# broadcast only after a row-count check against LOOKUP_MAX_ROWS.
-LOOKUP_MAP_MAX = 5_000
-LOOKUP_MAX_ROWS = 100_000
-
 EDITION_NAME_COLUMNS = ("country", "winner", "runners_up", "third", "fourth")
 
 # Steps written once and read back: the ones that grow with the data and feed
@@ -88,43 +82,22 @@ class Load:
 
     @cached_property
     def aliases(self) -> DataFrame:
-        lookup = (self.t.team_names.filter(F.col("canonical").isNotNull())
-                  .select(F.col("name").alias("_alias"), F.col("canonical").alias("_canonical")))
-        return bounded_broadcast(lookup, LOOKUP_MAX_ROWS)
-
-    @cached_property
-    def alias_map(self) -> Column | None:
-        """The alias lookup as a literal map when it is small (it is a fixed
-        reference list), so cleaning needs no join at all."""
-        lookup = self.t.team_names.filter(F.col("canonical").isNotNull())
-        return lookup_map(lookup, "name", "canonical", LOOKUP_MAP_MAX)
+        """One canonical name per alias, so a repeated lookup row never repeats a line."""
+        return (self.t.team_names.filter(F.col("canonical").isNotNull())
+                .groupBy(F.col("name").alias("_alias")).agg(F.min("canonical").alias("_canonical")))
 
     @cached_property
     def confederations(self) -> DataFrame:
-        lookup = (self.t.team_names.filter(F.col("confederation").isNotNull())
-                  .groupBy(F.col("name").alias("_cname")).agg(F.min("confederation").alias("confederation")))
-        if self.confederation_map is not None:
-            return lookup
-        return bounded_broadcast(lookup, LOOKUP_MAX_ROWS)
-
-    @cached_property
-    def confederation_map(self) -> Column | None:
-        lookup = (self.t.team_names.filter(F.col("confederation").isNotNull())
-                  .groupBy("name").agg(F.min("confederation").alias("confederation")))
-        return lookup_map(lookup, "name", "confederation", LOOKUP_MAP_MAX)
+        return (self.t.team_names.filter(F.col("confederation").isNotNull())
+                .groupBy(F.col("name").alias("_cname")).agg(F.min("confederation").alias("confederation")))
 
     def with_confederation(self, df: DataFrame, name: str) -> DataFrame:
         """Add ``confederation``: that of the lookup row with this exact name."""
-        if self.confederation_map is not None:
-            return df.withColumn("confederation", F.try_element_at(self.confederation_map, F.col(name)))
-        return (df.join(self.confederations, F.col(name) == F.col("_cname"), "left").drop("_cname"))
+        return df.join(self.confederations, F.col(name) == F.col("_cname"), "left").drop("_cname")
 
     def canonical(self, df: DataFrame, raw: str, out: str) -> DataFrame:
         """Add ``out``: the cleaned text of ``raw`` replaced by its canonical name
         when the lookup lists it as an alias (exact, case-sensitive)."""
-        if self.alias_map is not None:
-            cleaned = clean_text(F.col(raw))
-            return df.withColumn(out, F.coalesce(F.try_element_at(self.alias_map, cleaned), cleaned))
         cleaned = df.withColumn(out, clean_text(F.col(raw)))
         joined = cleaned.join(self.aliases, F.col(out) == F.col("_alias"), "left")
         return joined.withColumn(out, F.coalesce("_canonical", out)).drop("_alias", "_canonical")

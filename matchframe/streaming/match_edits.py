@@ -101,10 +101,15 @@ def latest_state(spark: SparkSession, out: str) -> DataFrame:
 def compact_state(spark: SparkSession, out: str) -> None:
     """Fold every written state into one table (a new folder named by the last
     batch folded), so later reads skip the micro-batches it covers."""
+    try:
+        folded = spark.read.parquet(f"{out}/compacted").agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        folded = None
     rows = _state_rows(spark, out)
     newest = rows.groupBy("match_id").agg(F.max_by(F.struct("edit", "deleted", "batch_id"), "batch_id").alias("s"))
     upto = rows.agg(F.max("batch_id")).first()[0]
-    if upto is None:
+    # With nothing newer, the folder to write would be the one being read.
+    if upto is None or upto == folded:
         return
     write_table(newest.select("match_id", "s.edit", "s.deleted", "s.batch_id"), f"{out}/compacted/upto={upto}")
 

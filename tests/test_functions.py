@@ -37,7 +37,8 @@ def test_grouped_int(spark, raw, expected):
 
 
 @pytest.mark.parametrize("raw, expected", [
-    ("2.9", 2), ("2.0", 2), ("x", 0), (None, 0), ("-1.7", -1), (" 3 ", 3), ("", 0),
+    ("2.9", 2), ("2.0", 2), ("x", 0), (None, 0), ("-1.7", -1), (" 3 ", 3), ("", 0), ("2d", 0), ("2f", 0), ("0x1p3", 0),
+    ("1e1", 10), (".5", 0),
 ])
 def test_truncated_score(spark, raw, expected):
     assert one(spark, parse_truncated_int, raw) == expected

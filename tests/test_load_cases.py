@@ -33,7 +33,7 @@ def sheets(spark):
                 (4, "0", "Beta", None, None, None, None, None, None, None, None),
                 (5, "1934", "nan", None, None, None, None, None, None, None, None),
                 (6, "1938", "Beta", "Alpha FR", None, None, None, "x", None, None, "3,587,538")]
-    names = [("Alpha FR", "Alpha", None), ("Alpha", None, "North Union"), ("Beta", None, None)]
+    names = [("Alpha FR", "Alpha", None), ("Alpha FR", "Alpha", None), ("Alpha", None, "North Union"), ("Beta", None, None)]
     matches = [
         match_line(2, "1930", "Alpha", "Beta", "7"),
         match_line(3, "1930", "Alpha", "Beta", " 7 ", hg="5"),                  # repeat of id 7, differs

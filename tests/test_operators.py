@@ -89,14 +89,3 @@ def test_resolve_keys(spark):
     out = resolve_keys(rows, [("home", teams, "name", "id", "home_id"), ("away", teams, "name", "id", "away_id")])
     assert sorted((r.home, r.away, r.home_id, r.away_id) for r in out.collect()) == [
         ("Uru", "Arg", 10, 11), ("Uru", "Nowhere", 10, None)]
-
-
-def test_bounded_broadcast_hints_only_within_the_bound(spark):
-    from matchframe.operators.rows import bounded_broadcast
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-    big = spark.range(0, 100).withColumnRenamed("id", "k")
-    hinted = big.join(bounded_broadcast(small, 10), "k")
-    plain = big.join(bounded_broadcast(big.select("k"), 10), "k")
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
-    assert hinted.count() == 10 and plain.count() == 100

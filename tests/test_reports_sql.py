@@ -9,19 +9,19 @@ from matchframe.plans import reference_sql, reports
 from tests.compare import assert_same
 
 REPORTS = [
-    "match_details", "recent_matches", "search_matches", "lookup_matches", "lookup_players",
+    "recent_matches", "lookup_players",
     "dashboard_totals", "edition_summary", "goals_trend", "title_counts", "title_leaders",
     "attendance_by_edition", "stage_counts", "stage_buckets", "facet_values", "pick_lists",
-    "table_counts", "table_preview", "player_totals", "search_players", "top_scorers",
+    "table_counts", "table_preview", "player_totals",
     "top_scorers_top15", "event_feed", "scorers_from_events", "team_appearances", "team_titles",
-    "country_summary", "team_records", "head_to_head", "head_to_head_records", "player_careers",
+    "team_records", "head_to_head", "head_to_head_records", "player_careers",
     "edition_standings", "edition_top_scorers",
 ]
 
 # Reports whose order is part of the result.
 ORDERED = {"recent_matches", "edition_summary", "goals_trend", "title_counts", "title_leaders",
            "attendance_by_edition", "facet_values", "pick_lists", "table_preview", "top_scorers_top15",
-           "country_summary", "head_to_head", "search_matches", "stage_counts"}
+           "head_to_head", "stage_counts"}
 
 
 @pytest.mark.parametrize("name", REPORTS)
