@@ -4,15 +4,15 @@ A bucket may hold a large part of all rows. So each row is first compared with
 one other: the leader (the least id) of the largest bucket it is in. Rows linked
 so far form groups, and what is in one group needs no more comparing. Then rows
 meet the leaders of their other buckets, and last all rows of other groups in
-buckets that still hold several. In the end every two rows that share a bucket
-are compared or in one group.
+buckets that still hold several, where a short summary of each doesn't rule it out.
+In the end every two rows that share a bucket are compared, ruled out or in one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from matchframe.llm.frames import staged
 
@@ -50,11 +50,15 @@ def shared_buckets(members: DataFrame) -> DataFrame:
                                  F.count("*").over(whole).alias("n")).filter("leader < last").drop("last"), "shared-buckets")
 
 
-def group_by_buckets(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def group_by_buckets(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], traits: DataFrame,
+                     possible: Callable[[Column, Column], Column]) -> DataFrame:
     """``id, group`` for the ids that are linked to another one.
 
     ``shared`` comes from :func:`shared_buckets`; ``verify`` takes distinct pairs
-    ``a, b`` (a < b) and returns those that are similar.
+    ``a, b`` (a < b) and returns those that are similar. ``traits`` (``id, trait``)
+    sums up each row, and ``possible`` says of two traits whether their rows can be
+    similar at all. It must hold for every similar pair: the pairs it rules out
+    are never made.
     """
     links = groups = None
 
@@ -76,8 +80,10 @@ def group_by_buckets(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]
     add(held().filter(followers).join(lead, "leader", "left").filter(F.col("group") != F.coalesce("lead", "leader"))
         .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
     several = held().groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).filter("x < y").select("bucket")
-    rest = staged(held().filter(followers).join(several, "bucket").select("bucket", "id", "group"), "several-groups")
-    other = rest.select("bucket", F.col("id").alias("b"), F.col("group").alias("other"))
-    add(rest.join(other, "bucket").filter((F.col("id") < F.col("b")) & (F.col("group") != F.col("other")))
+    rest = staged(held().filter(followers).join(several, "bucket").join(traits, "id")
+                  .select("bucket", "id", "group", "trait"), "several-groups")
+    other = rest.select("bucket", F.col("id").alias("b"), F.col("group").alias("other"), F.col("trait").alias("other_trait"))
+    add(rest.join(other, "bucket").filter((F.col("id") < F.col("b")) & (F.col("group") != F.col("other"))
+                                          & possible(F.col("trait"), F.col("other_trait")))
         .select(F.col("id").alias("a"), "b").distinct())
     return groups

@@ -8,17 +8,21 @@ the plain one where no text repeats a shingle. Arrivals later than the last plac
 to be signed can't matter, so a text is done after a few for each place.
 
 Texts that agree in a whole band of places are candidates, and the plain Jaccard
-similarity of their full sets of shingles decides.
+similarity of their full sets of shingles decides. Before that, a bitmap of each
+text rules out pairs: every shingle flips one bit, so two bitmaps differ in no more
+bits than the sets differ in shingles.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from matchframe.llm.frames import read, staged
 from matchframe.llm.groups import group_by_buckets, shared_buckets
@@ -26,6 +30,8 @@ from matchframe.llm.groups import group_by_buckets, shared_buckets
 WINDOW = 5
 #: 32 bands of 8 places: two texts with similarity 0.8 share a band with chance 0.997.
 BANDS, ROWS = 32, 8
+#: 64-bit words of the bitmap in which each shingle flips a bit.
+FLIP_WORDS = 8
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -80,16 +86,30 @@ def signature(items: np.ndarray, weights: np.ndarray, places: int) -> np.ndarray
     return signed
 
 
-def bands(text: str | None, known: WordHashes) -> tuple[int, np.ndarray]:
-    """The number of different shingles, and a bucket for each band; none without a word."""
+def bands(text: str | None, known: WordHashes) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of different shingles, a bucket for each band, none without a word, and the bitmap."""
     items, times = np.unique(shingles(text or "", known), return_counts=True)
     if not len(items):
-        return 0, items.astype(np.int64)
+        return 0, items.astype(np.int64), flips(items)
     signed = signature(items, 1 + np.log(times), BANDS * ROWS).reshape(BANDS, ROWS)
     key = np.arange(BANDS, dtype=np.uint64)
     for row in signed.T:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + row)
-    return len(items), key.view(np.int64)
+    return len(items), key.view(np.int64), flips(items)
+
+
+def flips(items: np.ndarray) -> np.ndarray:
+    """The bitmap of a set of shingles."""
+    odd = np.bincount((items % np.uint64(64 * FLIP_WORDS)).astype(np.int64), minlength=64 * FLIP_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def can_be_alike(x: Column, y: Column, similarity: float) -> Column:
+    """Whether two sets, given as struct of size ``n`` and bitmap ``flips``, can be similar.
+    Sets of n and m shingles with similarity s differ in (1 - s) / (1 + s) * (n + m)."""
+    differing = reduce(add, [F.bit_count(x["flips"][i].bitwiseXOR(y["flips"][i])) for i in range(FLIP_WORDS)])
+    return ((F.least(x["n"], y["n"]) >= similarity * F.greatest(x["n"], y["n"]))
+            & (differing <= (1 - similarity) / (1 + similarity) * (x["n"] + y["n"]) + 1e-6))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,8 +117,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [bands(x.as_py(), known) for x in batch.column("text")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("copy"), pa.array([n for n, _ in found], pa.int64()),
-             pa.array([b for _, b in found], pa.list_(pa.int64()))], ["id", "copy", "n", "bands"])
+            [batch.column("id"), batch.column("copy"), pa.array([n for n, _, _ in found], pa.int64()),
+             pa.array([b for _, b, _ in found], pa.list_(pa.int64())), pa.array([f for _, _, f in found], pa.list_(pa.int64()))],
+            ["id", "copy", "n", "bands", "flips"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +142,10 @@ def near_copy_groups(docs: DataFrame, similarity: float = 0.8, id_col: str = "do
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = staged(texts.withColumn("copy", F.md5(F.col("text").cast("binary"))).mapInArrow(
-        _signatures, "id long, copy string, n long, bands array<long>"), "signatures")
+        _signatures, "id long, copy string, n long, bands array<long>, flips array<long>"), "signatures")
     classes = staged(signed.filter("n > 0").groupBy("copy").agg(F.min("id").alias("first"), F.first("n").alias("n"),
-                                                                F.first("bands").alias("bands")), "different-texts")
+                                                                F.first("bands").alias("bands"), F.first("flips").alias("flips")),
+                     "different-texts")
     shared = shared_buckets(classes.select(F.explode("bands").alias("bucket"), F.col("first").alias("id")))
     wanted = shared.select("id").distinct()
     sets = staged(texts.join(wanted.hint("merge"), "id", "left_semi").mapInArrow(_sets, "id long, items array<int>")
@@ -139,7 +161,8 @@ def near_copy_groups(docs: DataFrame, similarity: float = 0.8, id_col: str = "do
                 .join(sets.withColumnsRenamed({"id": "b", "items": "items_b"}), "b")
                 .filter(both >= similarity * (F.size("items_a") + F.size("items_b") - both)))
 
-    grouped = group_by_buckets(shared, verify)
+    traits = classes.select(F.col("first").alias("id"), F.struct("n", "flips").alias("trait"))
+    grouped = group_by_buckets(shared, verify, traits, lambda x, y: can_be_alike(x, y, similarity))
     first = classes.select("copy", "first").join(grouped, F.col("first") == F.col("id"), "left").select(
         "copy", F.coalesce("group", "first").alias("group"))
     return signed.select("id", F.when(F.col("n") > 0, F.col("copy")).alias("copy")).join(first, "copy", "left").select(

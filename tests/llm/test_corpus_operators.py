@@ -153,6 +153,38 @@ def test_near_copies(spark, odd_docs, no_docs):
     assert near_copies.near_copy_groups(no_docs).isEmpty()
 
 
+def test_near_copy_families_match_brute_force(spark):
+    """Many texts around the limit of similarity that share most of their buckets."""
+    pick, base = random.Random(11), prose(12, 200).split()
+    texts = [" ".join("new" + str(pick.random()) if pick.random() < rate else w for w in base)
+             for rate in (0.01, 0.02, 0.03) for _ in range(25)]
+    known = near_copies.WordHashes()
+    sets = [set(near_copies.shingles(t, known).tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for _ in texts:
+        for a, b in itertools.combinations(range(len(texts)), 2):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                group[a] = group[b] = min(group[a], group[b])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["group_id"] for r in near_copies.near_copy_groups(docs).collect()}
+    assert 1 < len(set(group)) < len(texts) and found == dict(enumerate(group))
+
+
+def test_bitmap_rules_out_no_similar_pair(spark):
+    rng = np.random.default_rng(3)
+    pool = near_copies.mix(np.arange(4000, dtype=np.uint64))
+    rows, alike = [], []
+    for n, changed in itertools.product((1, 5, 90, 1500), (0, 0.05, 0.1, 0.12, 0.3)):
+        a = rng.choice(pool, n, replace=False)
+        b = np.concatenate([a[int(changed * n):], rng.choice(np.setdiff1d(pool, a), int(changed * n), replace=False)])
+        rows.append(tuple((n, near_copies.flips(x).tolist()) for x in (a, b)))
+        alike.append(len(np.intersect1d(a, b)) >= 0.8 * len(np.union1d(a, b)))
+    trait = "struct<n: long, flips: array<long>>"
+    kept = [r[0] for r in spark.createDataFrame(rows, f"x {trait}, y {trait}").coalesce(1).select(
+        near_copies.can_be_alike(F.col("x"), F.col("y"), 0.8)).collect()]
+    assert all(k for k, same in zip(kept, alike) if same) and not all(kept)
+
+
 def test_signature_estimates_similarity():
     a, b = (near_copies.mix(np.arange(i, i + 100, dtype=np.uint64)) for i in (0, 20))
     same = near_copies.signature(a, np.ones(100), 4096) == near_copies.signature(b, np.ones(100), 4096)
