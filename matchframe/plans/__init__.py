@@ -7,6 +7,9 @@ from pathlib import Path
 
 _SQL_DIRS = (Path(__file__).parent, Path(__file__).parent.parent / "streaming")
 
+#: The steps of the load that several statements start from, written once.
+_LOAD_STEPS = Path(__file__).parent / "shared" / "load_steps.sql"
+
 
 def reference_sql(name: str) -> str:
     """The plain-SQL statement of what job ``name`` returns, used as an
@@ -14,7 +17,7 @@ def reference_sql(name: str) -> str:
     for folder in _SQL_DIRS:
         path = folder / f"{name}.sql"
         if path.exists():
-            return path.read_text()
+            return path.read_text().replace("{load_steps}\n", _LOAD_STEPS.read_text())
     raise KeyError(name)
 
 

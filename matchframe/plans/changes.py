@@ -30,7 +30,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from matchframe.functions.dates import iso_date
-from matchframe.functions.numbers import parse_strict_int
+from matchframe.functions.numbers import STRICT_INT, parse_strict_int
 from matchframe.functions.text import strip_ws
 from matchframe.operators.scans import DEFAULT_BUCKET_BITS, last_before, prefix_sum
 from matchframe.plans.maintenance import with_sentinel
@@ -57,8 +57,13 @@ def _int(name: str) -> Column:
     return parse_strict_int(field(name))
 
 
+def _no_integer(name: str) -> Column:
+    """Present but not an integer of any size: an id too large to store is unknown, not unreadable."""
+    return field(name).isNotNull() & ~field(name).rlike(STRICT_INT)
+
+
 def _unreadable(name: str) -> Column:
-    """Present but not an integer."""
+    """Present but not an integer that can be stored."""
     return field(name).isNotNull() & _int(name).isNull()
 
 
@@ -159,13 +164,13 @@ class ChangeBatch:
              .join(venues, F.col("_vid") == F.col("_v"), "left"))
         bad = (field("tournament_id").isNull() | field("home_team_id").isNull() | field("away_team_id").isNull()
                | field("stage").isNull()
-               | _unreadable("tournament_id") | _unreadable("home_team_id") | _unreadable("away_team_id")
+               | _no_integer("tournament_id") | _no_integer("home_team_id") | _no_integer("away_team_id")
                | F.col("_hs").isNull() | F.col("_as").isNull() | (F.col("_hs") < 0) | (F.col("_as") < 0)
                | (F.col("_hs") > INT_MAX) | (F.col("_as") > INT_MAX)
-               | _unreadable("venue_id") | _unreadable("round_num") | (F.abs(F.col("_round")) > INT_MAX)
+               | _no_integer("venue_id") | _unreadable("round_num") | (F.abs(F.col("_round")) > INT_MAX)
                | _bad_date("match_date") | _unreadable("attendance") | (F.col("_att") < 0))
         unknown = (F.col("_e_ok").isNull() | F.col("_h_ok").isNull() | F.col("_a_ok").isNull()
-                   | (F.col("_vid").isNotNull() & F.col("_v_ok").isNull()))
+                   | (field("venue_id").isNotNull() & F.col("_v_ok").isNull()))
         return j.withColumn("reason", _first_reason((bad, "bad_value"), (unknown, "unknown_reference")))
 
     @cached_property
@@ -222,12 +227,14 @@ class ChangeBatch:
         p = self._record_known(p, self.t.players, "player_id")
         countries = self.t.countries.select(F.col("country_id").alias("_c"), F.lit(True).alias("_c_ok"))
         is_insert = F.col("action") == "INSERT"
-        wc_neg = ((F.coalesce(_int("wc_goals"), F.lit(0)) < 0) | (F.coalesce(_int("wc_matches"), F.lit(0)) < 0))
+        # The sign is read from the text, so it holds beyond 64 bits too.
+        wc_neg = reduce(lambda a, b: a | b, [F.coalesce(field(c).rlike("^-0*[1-9][0-9]*$"), F.lit(False))
+                                             for c in ("wc_goals", "wc_matches")])
         j = (p.select("*", field("name").alias("_name"), _int("country_id").alias("_cid"))
              .join(countries, F.col("_cid") == F.col("_c"), "left"))
         static = _first_reason(
             (~is_insert & F.col("_known").isNull(), "unknown_record"),
-            (F.col("_name").isNull() | F.col("_cid").isNull() | (is_insert & wc_neg), "bad_value"),
+            (F.col("_name").isNull() | field("country_id").isNull() | _no_integer("country_id") | (is_insert & wc_neg), "bad_value"),
             (F.col("_c_ok").isNull(), "unknown_reference"))
         player = F.when(is_insert, F.lit(self.id_bases["p"]) + F.col("seq")).otherwise(F.col("record_id"))
         return j.select("*", player.alias("_player"), static.alias("_static"))

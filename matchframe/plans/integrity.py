@@ -3,9 +3,10 @@ meetings, events credited to the wrong team, and drifting stored totals."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from matchframe.functions.events import EVENT_TYPES, MINUTE_MAX, MINUTE_MIN
 from matchframe.operators.constraints import broken_references, duplicate_keys, not_null_rules, rule_violations
@@ -135,3 +136,29 @@ def edition_totals_drift(spark: SparkSession, source) -> DataFrame:
                     F.col("total_matches").alias("stored_matches"), lm.alias("live_matches"),
                     F.col("total_attendance").alias("stored_attendance"), la.alias("live_attendance"),
                     agrees.alias("agrees"))
+
+
+def match_score_drift(spark: SparkSession, source) -> DataFrame:
+    """Each live match's stored score beside the goals in its events, to find events
+    that are missing or credited to the wrong side. An own goal counts for the other
+    side; goals of neither side's teams, or of a team playing itself, are unassigned."""
+    t = catalog(spark, source)
+    own = F.col("event_type") == "own_goal"
+    scored = (t.match_events.filter(F.col("event_type").isin("goal", "penalty_goal", "own_goal"))
+              .groupBy("match_id", "team_id", own.alias("own")).agg(F.count("*").alias("n"))
+              .groupBy("match_id").agg(F.collect_list(F.struct("team_id", "own", "n")).alias("scored")))
+
+    def goals(counts: Callable[[Column], Column]) -> Column:
+        total = F.aggregate("scored", F.lit(0).cast("long"), lambda sum_, s: sum_ + F.when(counts(s), s["n"]).otherwise(0))
+        return F.coalesce(total, F.lit(0).cast("long"))
+
+    def side(team: str, other: str) -> Column:
+        return goals(lambda s: (F.col(team) != F.col(other)) & (s["team_id"] == F.when(s["own"], F.col(other)).otherwise(F.col(team))))
+
+    counted = live(t.matches).join(scored, "match_id", "left").select(
+        "match_id", "home_score", "away_score", side("home_team_id", "away_team_id").alias("home_goals"),
+        side("away_team_id", "home_team_id").alias("away_goals"), goals(lambda s: F.lit(True)).alias("all_goals"))
+    unassigned = F.col("all_goals") - F.col("home_goals") - F.col("away_goals")
+    agrees = (F.col("home_goals") == F.col("home_score")) & (F.col("away_goals") == F.col("away_score")) & (unassigned == 0)
+    return counted.select("match_id", "home_score", "away_score", "home_goals", "away_goals",
+                          unassigned.alias("unassigned_goals"), F.coalesce(agrees, F.lit(False)).alias("agrees"))

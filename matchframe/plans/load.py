@@ -133,14 +133,16 @@ class Load:
             parse_grouped_int(F.col("goals_scored")).alias("total_goals"),
             parse_grouped_int(F.col("matches_played")).alias("total_matches"),
             parse_grouped_int(F.col("attendance")).alias("total_attendance"))
-        sentinel = self.t.edition_sheet.sparkSession.createDataFrame(
-            [(0, SENTINEL_HOST, None, None, None, 0, 0, 0)], kept.schema)
+        values = {"year": 0, "host_country": SENTINEL_HOST, "total_goals": 0, "total_matches": 0, "total_attendance": 0}
+        sentinel = self.t.edition_sheet.sparkSession.range(1).select(
+            *[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in kept.schema])
         return kept.unionByName(sentinel)
 
     @cached_property
     def loaded_years(self) -> DataFrame:
         """Years of real loaded editions, with their host."""
-        return self.editions.filter(F.col("year") != 0).select("year", "host_country")
+        return self.kept_edition_lines.select(F.col("year_num").cast("int").alias("year"),
+                                              F.col("country_c").alias("host_country"))
 
     # -- match lines ---------------------------------------------------------
 

@@ -131,13 +131,15 @@ def edition_summary(spark: SparkSession, source) -> DataFrame:
                     "total_goals", "total_matches", "total_attendance", "goals_per_match"))
 
 
+def goals_trend_of(t: Catalog) -> DataFrame:
+    return t.tournaments.filter(F.col("year") > 0).select(
+        "tournament_id", "year", "host_country", "winner", "total_goals", "total_matches",
+        ratio_2dp(F.col("total_goals"), F.col("total_matches")).alias("avg_goals_per_match"))
+
+
 def goals_trend(spark: SparkSession, source) -> DataFrame:
     """Goals, matches and goals per match per real edition, oldest first."""
-    t = catalog(spark, source)
-    return (t.tournaments.filter(F.col("year") > 0)
-            .select("year", "host_country", "winner", "total_goals", "total_matches",
-                    ratio_2dp(F.col("total_goals"), F.col("total_matches")).alias("avg_goals_per_match"))
-            .orderBy("year"))
+    return goals_trend_of(catalog(spark, source)).drop("tournament_id").orderBy("year")
 
 
 def title_counts_of(t: Catalog) -> DataFrame:
@@ -157,15 +159,17 @@ def title_leaders(spark: SparkSession, source, k: int = 10) -> DataFrame:
     return ranked.select("rank", "country", "titles")
 
 
-def attendance_by_edition(spark: SparkSession, source) -> DataFrame:
-    """Live-match attendance per real edition, from the matches (0 when none)."""
-    t = catalog(spark, source)
+def attendance_by_edition_of(t: Catalog) -> DataFrame:
     per_edition = (live(t.matches).filter(F.col("attendance").isNotNull())
                    .groupBy("tournament_id").agg(F.sum("attendance").alias("att")))
     return (t.tournaments.filter(F.col("year") > 0)
             .join(per_edition, "tournament_id", "left")
-            .select("year", F.coalesce("att", F.lit(0)).cast("long").alias("total_attendance"))
-            .orderBy("year"))
+            .select("tournament_id", "year", F.coalesce("att", F.lit(0)).cast("long").alias("total_attendance")))
+
+
+def attendance_by_edition(spark: SparkSession, source) -> DataFrame:
+    """Live-match attendance per real edition, from the matches (0 when none)."""
+    return attendance_by_edition_of(catalog(spark, source)).drop("tournament_id").orderBy("year")
 
 
 def stage_counts(spark: SparkSession, source) -> DataFrame:
@@ -233,11 +237,18 @@ def _stats_totals(stats: DataFrame) -> DataFrame:
     return stats.groupBy("player_id").agg(F.sum("goals").alias("g"), F.sum("matches_played").alias("m"))
 
 
-def player_totals_of(t: Catalog, players: DataFrame | None = None) -> DataFrame:
-    p = live(t.players if players is None else players)
-    countries = t.countries.select("country_id", F.col("name").alias("country"))
-    totals = _stats_totals(t.player_stats)
-    return (p.join(countries, "country_id").join(totals, "player_id", "left")
+def player_totals_of(t: Catalog, search: str | None = None, country: str | None = None) -> DataFrame:
+    """Live players with their totals; with a filter, only the stats of the players
+    it leaves are aggregated."""
+    players, countries = live(t.players), t.countries.select("country_id", F.col("name").alias("country"))
+    if search:
+        players = players.filter(contains_ascii_ci(F.col("name"), search))
+    if country:
+        countries = countries.filter(F.col("country") == country)
+    p, stats = players.join(countries, "country_id"), t.player_stats
+    if search or country:
+        stats = stats.join(p.select("player_id"), "player_id", "left_semi")
+    return (p.join(_stats_totals(stats), "player_id", "left")
             .select("player_id", "name", "country",
                     F.coalesce("g", F.lit(0)).cast("long").alias("total_goals"),
                     F.coalesce("m", F.lit(0)).cast("long").alias("total_matches")))
@@ -256,12 +267,7 @@ def search_players(spark: SparkSession, source, search: str | None = "an", count
     t = catalog(spark, source)
     if country is DEFAULT:
         country = name_of(t.countries, 1)
-    players = t.players
-    if search:
-        players = players.filter(contains_ascii_ci(F.col("name"), search))
-    pt = player_totals_of(t, players)
-    if country:
-        pt = pt.filter(F.col("country") == country)
+    pt = player_totals_of(t, search, country)
     if not search and not country:
         return pt.orderBy(F.col("total_goals").desc(), F.col("player_id")).limit(15)
     return pt.orderBy(F.col("total_goals").desc(), F.col("player_id"))

@@ -11,7 +11,7 @@ from tests.compare import assert_same
 from tests.conftest import data_root
 
 CHECKS = ["check_rules", "check_unique_keys", "check_references", "duplicate_meetings",
-          "foreign_team_events", "edition_totals_drift"]
+          "foreign_team_events", "edition_totals_drift", "match_score_drift"]
 
 
 @pytest.mark.parametrize("name", CHECKS)

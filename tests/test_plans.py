@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from matchframe.plans import integrity, reports, reshape
+from matchframe.plans import integrity, load, reports, reshape
 from matchframe.sources.catalog import Catalog
 
 REPORT_JOBS = ["match_details", "country_summary", "team_appearances", "team_records", "head_to_head_records",
@@ -83,3 +83,10 @@ def test_team_link_has_no_outer_join(spark, sf001):
 def test_reference_checks_broadcast_small_parents(spark, sf001):
     text = plan_text(integrity.check_references(spark, sf001))
     assert text.count("BroadcastHashJoin") >= 5 and "LeftAnti" in text
+
+
+@pytest.mark.parametrize("job", [load.load_matches, load.load_venues, load.quarantine_match_lines])
+def test_match_lines_are_not_shuffled_by_year(spark, sf001, job):
+    """A few dozen years would leave a large sheet in as many tasks."""
+    joins = [line for line in plan_text(job(spark, sf001)).splitlines() if "SortMergeJoin" in line or "ShuffledHashJoin" in line]
+    assert not [line for line in joins if "year_num" in line], joins
