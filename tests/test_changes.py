@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchframe.plans import changes
+from matchframe.schemas import CHANGE_POSTS
 from matchframe.sources.catalog import Catalog
 from matchframe.sources.tables import current_snapshot
 from tests.batch_oracle import simulate
@@ -153,3 +154,20 @@ def test_apply_adds_the_career_edition_when_missing(spark):
     assert snap.tournaments.filter(F.col("tournament_id") == 0).count() == 1
     career = snap.player_stats.filter(F.col("tournament_id") == 0).count()
     assert career > 0
+
+
+def test_integers_beyond_64_bits_in_posts(spark):
+    """Made-up posts: an id too large to store is unknown, a huge negative total is bad."""
+    huge = "9" * 20
+    src = Catalog(spark, os.path.join(data_root(), "sf0.01"))
+    match = {"tournament_id": "1", "home_team_id": "1", "away_team_id": "2", "stage": "Final"}
+    posts = [(1, "matches", {**match, "home_team_id": huge}), (2, "matches", {**match, "venue_id": huge}),
+             (3, "matches", {**match, "away_team_id": "2x"}), (4, "matches", {**match, "attendance": huge}),
+             (5, "players", {"name": "Somebody New", "country_id": huge}),
+             (6, "players", {"name": "Somebody New", "country_id": "1", "wc_goals": "-" + huge})]
+    rows_ = [tuple({"seq": seq, "target": target, "action": "INSERT", **fields}.get(c) for c in CHANGE_POSTS.names)
+             for seq, target, fields in posts]
+    batch = src.with_tables(change_posts=spark.createDataFrame(rows_, CHANGE_POSTS))
+    found = {r["seq"]: r["reason"] for r in changes.change_rejects(spark, batch).collect()}
+    assert found == {1: "unknown_reference", 2: "unknown_reference", 3: "bad_value", 4: "bad_value",
+                     5: "unknown_reference", 6: "bad_value"}
