@@ -202,14 +202,13 @@ def test_fuzzy_lines(spark, odd_docs, no_docs):
 
 
 def test_simhash_is_the_majority_of_bits(spark):
-    for n in (1, 5, 127, 128, 200):
-        words = prose(n, n).split()
-        row = spark.createDataFrame([(words,)], "w array<string>").select(
-            fuzzy_lines.simhash(F.col("w")).alias("s"),
-            F.transform("w", lambda x, i: F.xxhash64(x, F.get("w", i + 1))).alias("h")).first()
-        bits = np.unpackbits(np.array(row["h"], np.int64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        want = np.packbits(2 * bits.sum(0) > n, bitorder="little").view(np.int64)[0]
-        assert row["s"] == want, n
+    lines = spark.createDataFrame([(n, prose(n, n)) for n in (1, 5, 127, 128, 200)], "n int, line string")
+    votes = {r["n"]: r["h"] for r in lines.select("n", F.split("line", " ").alias("w")).select(
+        "n", F.transform("w", lambda x, i: F.xxhash64(x, F.get("w", i + 1))).alias("h")).collect()}
+    got = {r["n"]: r["print"] for r in fuzzy_lines.with_simhash(lines, "line").collect()}
+    for n, hashes in votes.items():
+        bits = np.unpackbits(np.array(hashes, np.int64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        assert got[n] == np.packbits(2 * bits.sum(0) > n, bitorder="little").view(np.int64)[0], n
 
 
 def test_vector_links(spark):
