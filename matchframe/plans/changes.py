@@ -546,7 +546,8 @@ def apply_change_posts(spark: SparkSession, source, out: str | None = None) -> D
     tournaments tables with the audit rows and the rejected posts as one
     snapshot, published last; return posts, applied and rejected per
     (target, action). Posts already recorded in the source's audit log or
-    reject list are skipped, so applying a batch twice changes nothing more."""
+    reject list are not applied again but counted as recorded, so applying a
+    batch twice changes nothing more and returns the same counts."""
     b = _batch(spark, source)
     snap = Snapshot(spark, job_root(spark, "apply_change_posts", out))
     verdicts = snap.write("post_verdicts", b.verdicts)
@@ -557,7 +558,7 @@ def apply_change_posts(spark: SparkSession, source, out: str | None = None) -> D
     old_audit = b._optional("audit_log")
     if old_audit is not None:
         audit = old_audit.select(*audit.columns).unionByName(audit)
-    snap.write("audit_log", audit)
+    audit = snap.write("audit_log", audit)
     rejects = b.rejects()
     old_rejects = b._optional("change_rejects")
     if old_rejects is not None:
@@ -566,6 +567,6 @@ def apply_change_posts(spark: SparkSession, source, out: str | None = None) -> D
     for unchanged in ("countries", "venues", "match_events", "change_posts"):
         snap.keep(unchanged, b.t)
     snap.publish()
-    return verdicts.groupBy("target", "action").agg(
-        F.count("*").alias("posts"), F.count_if(F.col("reason").isNull()).alias("applied"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    applied = audit.select(F.col("log_id").alias("seq"), F.lit(True).alias("_applied"))
+    return (b.t.change_posts.dropDuplicates(["seq"]).join(applied, "seq", "left").groupBy("target", "action").agg(
+        F.count("*").alias("posts"), F.count("_applied").alias("applied"), F.count_if(F.col("_applied").isNull()).alias("rejected")))

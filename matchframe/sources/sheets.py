@@ -5,9 +5,9 @@ columns are taken by position under the declared names. One spare trailing
 column catches lines with more fields than the header: such lines keep their
 first fields and get ``overflow`` set, so later steps can quarantine them.
 Short lines are padded with nulls. ``line_no`` is a source-order key,
-increasing down each file and across files in name order, built from the file
-rank, the split's byte offset and the row's place in its split, so no global
-numbering pass runs in one task.
+increasing down each file and across files in path order: the bytes of the files
+before, the split's byte offset and the row's place in its split. So no global
+numbering pass runs in one task, and the keys stay below the sheets' size in bytes.
 """
 
 from __future__ import annotations
@@ -16,30 +16,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-# Files are spaced this far apart in the order key (a file may hold up to 2^40 bytes).
-FILE_STRIDE = 1 << 40
-
 
 def read_sheet_csv(spark: SparkSession, path: str, columns: Sequence[str], *, header: bool = True,
-                   null_tokens: Sequence[str] = ()) -> DataFrame:
+                   null_tokens: Sequence[str] = (), multi_line: bool = False) -> DataFrame:
     """Read CSV sheets at ``path`` with the given column names, all as text.
 
     ``null_tokens`` lists extra spellings that mean a blank field (besides the
-    empty field); they become null at read time."""
+    empty field); they become null at read time. With ``multi_line`` a quoted field
+    may hold line breaks; each file is then read by one task, so keep files small."""
     names = list(columns)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
                           + [T.StructField("_spill", T.StringType())])
     raw = (spark.read.schema(schema)
            .option("header", header).option("mode", "PERMISSIVE").option("escape", '"')
-           .option("enforceSchema", True).option("encoding", "UTF-8")
+           .option("enforceSchema", True).option("multiLine", multi_line).option("encoding", "UTF-8")
            .csv(path)
-           .select("*", F.col("_metadata.file_name").alias("_file"),
+           .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_mono")))
-    ranks = raw.select("_file").distinct().select("_file", F.dense_rank().over(Window.orderBy("_file")).alias("_rank"))
-    firsts = raw.groupBy("_file", "_block").agg(F.min("_mono").alias("_first"))
-    keyed = raw.join(ranks, "_file").join(firsts, ["_file", "_block"])
-    line_no = F.col("_rank") * F.lit(FILE_STRIDE) + F.col("_block") + (F.col("_mono") - F.col("_first"))
+    splits = raw.groupBy("_file", "_size", "_block").agg(F.min("_mono").alias("_first"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = splits.select("_file", "_size").distinct().select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base"))
+    starts = splits.join(files, "_file").select("_file", "_block", "_first", "_base")
+    keyed = raw.join(starts, ["_file", "_block"])
+    line_no = F.col("_base") + F.col("_block") + (F.col("_mono") - F.col("_first"))
     cols = [F.when(F.col(n).isin(*null_tokens), F.lit(None).cast("string")).otherwise(F.col(n)).alias(n)
             if null_tokens else F.col(n) for n in names]
     return keyed.select(line_no.alias("line_no"), *cols, F.col("_spill").alias("overflow"))

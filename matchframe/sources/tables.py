@@ -29,7 +29,7 @@ MANIFEST = T.StructType([
 # How stored tables are laid out: matches are partitioned by edition (so edition
 # and year filters prune files, also dynamically through the editions join),
 # and facts are sorted by key within files so Parquet statistics skip row groups
-# on id lookups. Each task sorts only its own rows; nothing is shuffled for it.
+# on id lookups. Each task sorts only its own rows.
 STORED_LAYOUT: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
     "matches": (("tournament_id",), ("match_id",)),
     "match_events": ((), ("match_id", "event_id")),
@@ -75,6 +75,8 @@ class Snapshot:
     def write_stored(self, name: str, df: DataFrame) -> DataFrame:
         """Write a stored table with its layout, read back with its declared schema."""
         partition_by, sort_by = STORED_LAYOUT.get(name, ((), ()))
+        if partition_by:  # one file a value, or a few for a large one, not one from every task
+            df = df.hint("rebalance", *partition_by)
         if partition_by or sort_by:
             df = df.sortWithinPartitions(*partition_by, *sort_by)
         self.write(name, df, partition_by)

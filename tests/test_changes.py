@@ -116,8 +116,9 @@ def test_apply_change_posts_counts_and_twice(spark, expected, scale):
     first = current_snapshot(spark, out)
     tables = {n: sorted(map(tuple, first.table(n).drop("created_at").collect()), key=repr)
               for n in ("matches", "players", "player_stats", "tournaments")}
-    again = changes.apply_change_posts(spark, first, out=out).collect()
-    assert all(r.applied == 0 for r in again)
+    again = {(r.target, r.action): (r.posts, r.applied, r.rejected)
+             for r in changes.apply_change_posts(spark, first, out=out).collect()}
+    assert summary and again == summary
     second = current_snapshot(spark, out)
     for n, before in tables.items():
         after = sorted(map(tuple, second.table(n).drop("created_at").collect()), key=repr)

@@ -34,6 +34,19 @@ def test_read_sheet_csv(spark):
     assert df.select("line_no").distinct().count() == 4
 
 
+def test_sheets_in_many_files_and_quoted_line_breaks(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in range(12):  # the same file name in every folder
+        os.makedirs(os.path.join(folder, f"part={i:02d}"))
+        with open(os.path.join(folder, f"part={i:02d}", "sheet.csv"), "w") as f:
+            f.write(f'Name,Note\na{i},"two\nlines"\nb{i},x\n')
+    df = read_sheet_csv(spark, os.path.join(folder, "*", "*.csv"), ["name", "note"], multi_line=True)
+    rows = df.orderBy("line_no").collect()
+    assert [r.name for r in rows] == [f"{c}{i}" for i in range(12) for c in "ab"]
+    assert {r.note for r in rows} == {"two\nlines", "x"}
+    assert len({r.line_no for r in rows}) == 24 and rows[-1].line_no < 1 << 20
+
+
 def test_export_json_keeps_nulls(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "report")
     df = spark.createDataFrame([(1, None)], "id int, name string")
