@@ -47,10 +47,3 @@ def broken_references(child: DataFrame, table_name: str, id_col: str, fk_col: st
             .join(keys, F.col(fk_col) == F.col("__pk"), "left_anti")
             .select(F.lit(table_name).alias("table_name"), F.col(id_col).cast("long").alias("record_id"),
                     F.lit(fk_col).alias("column_name"), F.col(fk_col).cast("long").alias("missing_id")))
-
-
-def apply_defaults(df: DataFrame, defaults: dict[str, Column]) -> DataFrame:
-    """Add each defaulted column that ``df`` lacks, with its default value; a
-    column that is present keeps its values, explicit nulls included."""
-    missing = {name: value for name, value in defaults.items() if name not in df.columns}
-    return df.withColumns(missing) if missing else df

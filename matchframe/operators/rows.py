@@ -1,4 +1,4 @@
-"""Keep-first, ranking and dense keys."""
+"""Keep-first and ranking."""
 
 from __future__ import annotations
 
@@ -41,25 +41,3 @@ def top_ranked(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "
     top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.withColumn(rank_col, F.row_number().over(w).cast("int"))
-
-
-def assign_keys(df: DataFrame, order: Sequence[ColumnLike], key: str, start: int = 1,
-                partitions: int | None = None) -> DataFrame:
-    """Add dense surrogate keys ``start, start+1, ...`` following ``order``.
-
-    Rows are range-partitioned and sorted by ``order``; each partition numbers
-    its rows locally, and a small table of per-partition counts (one row per
-    partition) gives each partition its offset. No step sees more than one
-    partition's rows, unlike a global ``row_number``. ``order`` must be total;
-    write the result before reusing it, so every reader sees the same keys."""
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *_cols(order)).sortWithinPartitions(*_cols(order))
-    tagged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-    counts = tagged.groupBy("__pid").agg(F.count("*").alias("__n"))
-    offsets = counts.withColumn(
-        "__offset", F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)))
-    keyed = tagged.join(F.broadcast(offsets.select("__pid", F.coalesce("__offset", F.lit(0)).alias("__offset"))),
-                        "__pid")
-    return keyed.withColumn(key, F.lit(start) + F.col("__offset") + F.col("__local")).drop(
-        "__pid", "__local", "__offset")

@@ -44,12 +44,12 @@ from matchframe.sources.tables import Snapshot, job_root, write_table
 
 EDITION_NAME_COLUMNS = ("country", "winner", "runners_up", "third", "fourth")
 
-# Steps written once and read back: the ones that grow with the data and feed
-# several later steps. The small lookups (editions, teams, codes) are cheaper
-# to recompute inside each consumer than to write.
-STAGED = frozenset({"dedup_lines", "resolved_match_lines", "matches", "roster_lines"})
+# Steps written once and read back: the ones that read a large sheet and feed
+# several later steps. Editions and codes are cheaper to recompute inside each
+# consumer than to write.
+STAGED = frozenset({"dedup_lines", "teams", "resolved_match_lines", "matches", "roster_lines", "players"})
 ALL_STEPS = frozenset({"edition_lines", "dedup_lines", "teams", "resolved_match_lines", "matches",
-                       "team_codes", "roster_lines"})
+                       "team_codes", "roster_lines", "players"})
 
 # Surrogate ids: team ids encode the first place a name was seen (edition-sheet
 # column, or match-sheet side); event ids encode the roster line and token position.
@@ -304,10 +304,10 @@ class Load:
         """One player per exact (name, team); position from the pair's first line."""
         pos = strip_ws(F.col("position"))
         k = self.kept_roster.select("line_no", "player_name", "team", F.when(pos != "", pos).alias("pos"))
-        return (k.groupBy(F.col("player_name").alias("name"), "team")
-                .agg(F.min("line_no").alias("player_id"), F.min_by("pos", "line_no").alias("position"))
-                .select("player_id", "name", "team", "position", F.lit(None).cast("int").alias("birth_year"),
-                        F.lit(False).alias("is_deleted")))
+        return self.stage(k.groupBy(F.col("player_name").alias("name"), "team")
+                          .agg(F.min("line_no").alias("player_id"), F.min_by("pos", "line_no").alias("position"))
+                          .select("player_id", "name", "team", "position", F.lit(None).cast("int").alias("birth_year"),
+                                  F.lit(False).alias("is_deleted")), "players")
 
     @cached_property
     def tokens(self) -> DataFrame:
@@ -419,6 +419,9 @@ class Load:
 # A single report over the load writes only the roster step, its largest and
 # most reused one; the full refresh writes every step that several tables use.
 SINGLE_JOB_STAGED = frozenset({"roster_lines"})
+# The counts of the load report read each roster line once, and no tokens: only
+# the match steps, which the roster joins too, are written.
+REPORT_STAGED = frozenset({"dedup_lines", "teams", "matches"})
 
 
 def _load(spark: SparkSession, source) -> Load:
@@ -480,7 +483,7 @@ def load_player_stats(spark: SparkSession, source) -> DataFrame:
 
 def load_report(spark: SparkSession, source) -> DataFrame:
     """Lines read, duplicate, loaded and rejected for each step of the load."""
-    return _load(spark, source).report()
+    return Load(catalog(spark, source), materialize=REPORT_STAGED).report()
 
 
 def quarantine_match_lines(spark: SparkSession, source) -> DataFrame:

@@ -69,15 +69,10 @@ def test_year_search_prunes_match_partitions(spark, loaded):
     assert scans and all("dynamicpruningexpression(tournament_id" in line for line in scans)
 
 
-def test_large_lookup_falls_back_to_joins(spark, monkeypatch):
+def test_repeated_lookup_rows_change_nothing(spark):
     from matchframe.sources.catalog import Catalog
-    root = os.path.join(data_root(), "odd")
-    inlined = load.Load(Catalog(spark, root), materialize=False)
-    assert inlined.alias_map is not None and inlined.confederation_map is not None
-    monkeypatch.setattr(load, "LOOKUP_MAP_MAX", 0)
-    joined = load.Load(Catalog(spark, root), materialize=False)
-    assert joined.alias_map is None and joined.confederation_map is None
-    for step in ("teams", "matches", "team_codes", "players"):
-        a = sorted(map(tuple, getattr(inlined, step).collect()), key=repr)
-        b = sorted(map(tuple, getattr(joined, step).collect()), key=repr)
-        assert a == b, step
+    once = Catalog(spark, os.path.join(data_root(), "odd"))
+    twice = once.with_tables(team_names=once.team_names.union(once.team_names))
+    for step in ("teams", "matches"):
+        a, b = (sorted(map(tuple, getattr(load.Load(c, materialize=False), step).collect()), key=repr) for c in (once, twice))
+        assert a and a == b, step

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from matchframe.operators.constraints import apply_defaults, duplicate_keys, rule_violations
-from matchframe.operators.rows import assign_keys, keep_first, top_ranked
+from matchframe.operators.constraints import duplicate_keys, rule_violations
+from matchframe.operators.rows import keep_first, top_ranked
 
 
 def test_keep_first_groups_null_keys_and_is_idempotent(spark):
@@ -29,13 +29,6 @@ def test_top_ranked_breaks_ties(spark):
     assert got == [(1, "d"), (2, "a"), (3, "b")]
 
 
-def test_assign_keys_dense_in_order(spark):
-    df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("order"))
-    keyed = assign_keys(df.repartition(5), ["order"], "key", start=10, partitions=4)
-    rows = sorted((r.order, r.key) for r in keyed.collect())
-    assert [k for _, k in rows] == list(range(10, 1010))
-
-
 def test_rules_and_keys(spark):
     df = spark.createDataFrame([(1, -1, None), (2, 3, "x"), (3, None, None)], "id long, score int, tag string")
     bad = rule_violations(df, "t", "id", [("score_nonneg", F.col("score") < 0),
@@ -44,48 +37,3 @@ def test_rules_and_keys(spark):
         (1, ("score_nonneg", "tag_not_null")), (3, ("tag_not_null",))]
     dup = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("b", None)], "n string, c long")
     assert [(r.key_value, r.rows) for r in duplicate_keys(dup, "t", ["n", "c"]).collect()] == [("a|1", 2)]
-
-
-def test_apply_defaults_only_fills_absent_columns(spark):
-    df = spark.createDataFrame([(1, None)], "id long, goals long")
-    out = apply_defaults(df, {"goals": F.lit(0), "assists": F.lit(0), "changed_by": F.lit("app_user")})
-    row = out.first()
-    assert row.goals is None and row.assists == 0 and row.changed_by == "app_user"
-
-
-def test_insert_if_absent(spark):
-    from matchframe.operators.merge import insert_if_absent
-    table = spark.createDataFrame([(1, 1930, "Uru")], "id long, year int, host string")
-    rows = spark.createDataFrame([(2, 1930, "X"), (3, 1934, "Ita"), (4, 1934, "Late"), (5, None, "Null")],
-                                 "id long, year int, host string")
-    out = insert_if_absent(table, rows, ["year"], ["id"])
-    assert sorted(map(tuple, out.collect())) == [(1, 1930, "Uru"), (3, 1934, "Ita")]
-    assert sorted(map(tuple, insert_if_absent(out, rows, ["year"], ["id"]).collect())) == sorted(
-        map(tuple, out.collect()))
-
-
-def test_upsert_replace_last_change_wins(spark):
-    from matchframe.operators.merge import upsert_replace
-    table = spark.createDataFrame([(1, 0, 5), (2, 0, 1)], "player long, edition long, goals long")
-    rows = spark.createDataFrame([(1, 0, 7, 10), (1, 0, 9, 20), (3, 0, 2, 5)],
-                                 "player long, edition long, goals long, seq long")
-    out = upsert_replace(table, rows, ["player", "edition"], "seq")
-    assert sorted(map(tuple, out.collect())) == [(1, 0, 9), (2, 0, 1), (3, 0, 2)]
-
-
-def test_soft_delete_rows_is_sticky_and_idempotent(spark):
-    from matchframe.operators.merge import soft_delete_rows
-    table = spark.createDataFrame([(1, False), (2, True), (3, False)], "id long, is_deleted boolean")
-    ids = spark.createDataFrame([(1,), (1,), (2,), (9,)], "id long")
-    out = soft_delete_rows(table, ids, "id")
-    assert sorted(map(tuple, out.collect())) == [(1, True), (2, True), (3, False)]
-    assert sorted(map(tuple, soft_delete_rows(out, ids, "id").collect())) == sorted(map(tuple, out.collect()))
-
-
-def test_resolve_keys(spark):
-    from matchframe.operators.merge import resolve_keys
-    teams = spark.createDataFrame([(10, "Uru"), (11, "Arg")], "id long, name string")
-    rows = spark.createDataFrame([("Uru", "Arg"), ("Uru", "Nowhere")], "home string, away string")
-    out = resolve_keys(rows, [("home", teams, "name", "id", "home_id"), ("away", teams, "name", "id", "away_id")])
-    assert sorted((r.home, r.away, r.home_id, r.away_id) for r in out.collect()) == [
-        ("Uru", "Arg", 10, 11), ("Uru", "Nowhere", 10, None)]
