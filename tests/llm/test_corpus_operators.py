@@ -201,14 +201,36 @@ def test_fuzzy_lines(spark, odd_docs, no_docs):
     assert fuzzy_lines.without_repeated_lines(odd_docs).count() == 10 and fuzzy_lines.without_repeated_lines(no_docs).isEmpty()
 
 
-def test_simhash_is_the_majority_of_bits(spark):
-    lines = spark.createDataFrame([(n, prose(n, n)) for n in (1, 5, 127, 128, 200)], "n int, line string")
-    votes = {r["n"]: r["h"] for r in lines.select("n", F.split("line", " ").alias("w")).select(
-        "n", F.transform("w", lambda x, i: F.xxhash64(x, F.get("w", i + 1))).alias("h")).collect()}
-    got = {r["n"]: r["print"] for r in fuzzy_lines.with_simhash(lines, "line").collect()}
-    for n, hashes in votes.items():
-        bits = np.unpackbits(np.array(hashes, np.int64).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        assert got[n] == np.packbits(2 * bits.sum(0) > n, bitorder="little").view(np.int64)[0], n
+def test_fuzzy_lines_match_brute_force(spark):
+    """Lines of 10 to 60 words with one or two words changed, and short ones with a letter changed."""
+    pick, lines = random.Random(21), []
+    for i in range(200):
+        words = prose(1000 + i, 10 + i % 51).split()
+        lines.append(" ".join(words))
+        for place in pick.sample(range(len(words)), 1 + i % 2):
+            words[place] = pick.choice(WORDS) + "new"
+        lines.append(" ".join(words))
+    for i in range(60):
+        short = prose(2000 + i, 2 + i % 6)
+        place = pick.randrange(len(short))
+        lines += [short, short[:place] + "#" + short[place + 1:]]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").cache()
+    x, y = docs.toDF("a", "x"), docs.toDF("b", "y")
+    alike = x.join(y, F.col("a") < F.col("b")).filter(
+        F.levenshtein("x", "y") <= 0.2 * F.greatest(F.length("x"), F.length("y")) + 1e-9)
+    wanted = {r["b"] for r in alike.select("b").distinct().collect()}
+    found = {r["id"] for r in fuzzy_lines.repeated_lines(docs).collect()}
+    assert found <= wanted
+    for part in (range(400), range(400, len(lines))):
+        own = wanted & set(part)
+        assert len(own) > 50 and len(found & own) >= 0.98 * len(own), (len(found & own), len(own))
+
+
+def test_line_sketch_holds_the_least_hashes(spark):
+    lines = spark.createDataFrame([(n, prose(n, n)) for n in (1, 2, 5, 127)], "n int, line string")
+    votes = lines.select("n", F.split("line", " ").alias("w"), fuzzy_lines.word_sketch(F.col("line")).alias("s")).select(
+        "n", "s", F.transform("w", lambda x, i: F.xxhash64(x, F.get("w", i + 1))).alias("h"))
+    assert all(r["s"] == sorted(set(r["h"]))[:fuzzy_lines.KEPT] for r in votes.collect())
 
 
 def test_vector_links(spark):
