@@ -31,11 +31,20 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def reference_points(sample: list[list[float]], dim: int, pivots: int, seed: int = 7) -> np.ndarray:
-    """Unit vectors of the sample with ``dim`` parts, filled up with random directions."""
-    own = [v for v in sample if len(v) == dim][:pivots]
-    drawn = np.random.default_rng([seed, dim]).normal(size=(pivots - len(own), dim))
-    return unit(np.concatenate([np.array(own, dtype=np.float64).reshape(-1, dim), drawn]))
+def reference_points(sample: list[list[float]], dim: int, pivots: int, seed: int = 7, apart: float = 0.9) -> np.ndarray:
+    """Unit vectors of the sample with ``dim`` parts, filled up with random directions.
+
+    No two of the sample's have a cosine of ``apart`` or more. Otherwise a large group of
+    near-equal vectors would have many pivots, and its members few nearest ones in common.
+    """
+    own = np.empty((pivots, dim))
+    n = 0
+    for vector in unit(np.array([v for v in sample if len(v) == dim], dtype=np.float64).reshape(-1, dim)):
+        if n < pivots and (own[:n] @ vector < apart).all():
+            own[n] = vector
+            n += 1
+    own[n:] = unit(np.random.default_rng([seed, dim]).normal(size=(pivots - n, dim)))
+    return own
 
 
 def nearest_pivots(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
