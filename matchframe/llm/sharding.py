@@ -25,6 +25,8 @@ from matchframe.llm.frames import read, staged
 
 #: Bytes that a document takes in a shard besides its text.
 ROW_OVERHEAD = 16
+#: So many cells that no two ids share one.
+OWN_CELL = 1 << 62
 
 
 def largest_differencing(sizes: Sequence[int], shards: int) -> list[int]:
@@ -78,8 +80,11 @@ def shard_by_bytes(docs: DataFrame, shards: int = 40, buckets: int = 4096, id_co
 
     large = (rows.groupBy("copies").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
              .filter(F.col("bytes") * buckets > all_bytes).collect())
-    # A large group's rows are numbered in several cells, none much longer than a bucket.
-    cells = {g["copies"]: max(1, -(-g["n"] * buckets // all_rows)) for g in large}
+    # A large group's rows are numbered in several cells, none much longer or larger than a
+    # bucket. Where that takes as many cells as there are rows, each id has its own.
+    share = lambda part, whole: -(-part * buckets // whole)
+    wanted = {g["copies"]: (max(share(g["n"], all_rows), share(g["bytes"], all_bytes)), g["n"]) for g in large}
+    cells = {k: n if n < rows_ else OWN_CELL for k, (n, rows_) in wanted.items()}
     divided = {g["copies"] for g in large if g["bytes"] * shards > all_bytes}
     group_cells = spark.createDataFrame([(k, n) for k, n in cells.items()], "copies long, cells long")
     placed = (rows.join(F.broadcast(group_cells), "copies", "left")
