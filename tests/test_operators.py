@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from matchframe.operators.constraints import duplicate_keys, rule_violations
-from matchframe.operators.rows import keep_first, top_ranked
+from matchframe.operators.rows import keep_first, top_ranked, with_positions
 
 
 def test_keep_first_groups_null_keys_and_is_idempotent(spark):
@@ -37,3 +37,12 @@ def test_rules_and_keys(spark):
         (1, ("score_nonneg", "tag_not_null")), (3, ("tag_not_null",))]
     dup = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("b", None)], "n string, c long")
     assert [(r.key_value, r.rows) for r in duplicate_keys(dup, "t", ["n", "c"]).collect()] == [("a|1", 2)]
+
+
+def test_positions_depend_neither_on_order_nor_on_split(spark):
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("id"), (F.col("id") % 3).alias("points"))
+    ranked = [with_positions(df.repartition(n), [F.col("points").desc(), F.col("id")]) for n in (1, 7)]
+    rows = [sorted((r.position, r.points, r.id) for r in x.collect()) for x in ranked]
+    assert rows[0] == rows[1] and [r[0] for r in rows[0]] == list(range(1, 5001))
+    assert rows[0] == sorted(rows[0], key=lambda r: (-r[1], r[2]))
+    assert with_positions(df.limit(0), ["id"]).isEmpty()
