@@ -12,12 +12,12 @@ a head, the document ids, where each document starts, and the levels.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -27,9 +27,11 @@ MAGIC = b"TOKENS01"
 #: A block is closed at so many tokens; a longer document has a block of its own.
 BLOCK_TOKENS = 1 << 22
 BLOCKS_PER_FILE = 16
-#: Words whose ids a task remembers before it starts anew.
+#: Words whose ids a process remembers before it starts anew.
 MOST_WORDS = 1_000_000
-BLANKS = re.compile("[ \t\r\n]+")
+STOPS = ".,;:!?"
+#: Documents encoded together.
+SLICE = 4000
 
 
 def _aligned(part: bytes) -> bytes:
@@ -83,44 +85,67 @@ class TokenBlock:
 
 
 class WordIds(dict):
-    """The ids of words, as bytes. The tokenizer never joins characters across blanks,
-    so a text has the ids of its words, and a word needs encoding once."""
+    """The ids of words, as bytes. The tokenizer never joins characters across blanks, nor
+    a letter or digit with a full stop and its like, so a text has the ids of
+    such parts one after the other, and each part needs encoding once."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: str):
         super().__init__()
-        self.tokenizer = tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core already
+        self.tokenizer = Tokenizer.from_str(tokenizer)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [BLANKS.sub(" ", text).split(" ") for text in texts]
+    def of_words(self, words: list[str]) -> list[bytes]:
+        stems = [word.rstrip(STOPS) for word in words]
+        stems = [stem if stem[-1:].isalnum() else word for stem, word in zip(stems, words)]
+        ends = [word[len(stem):] for stem, word in zip(stems, words)]
         if len(self) > MOST_WORDS:
             self.clear()
-        new = list(set().union(*split) - self.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, np.uint32).tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        new = list(set().union(stems, ends) - self.keys())
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self[part] = np.array(found.ids, np.uint32).tobytes()
+        return [self[stem] + self[end] if end else self[stem] for stem, end in zip(stems, ends)]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where those of each text end."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        known, used = self.of_words(coded.dictionary.to_pylist()), coded.indices.to_numpy()
+        flat, length = np.frombuffer(b"".join(known), np.uint32), np.array([len(x) // 4 for x in known], np.int64)
+        ends = np.concatenate([[0], np.cumsum(length[used])])
+        shift = (np.cumsum(length) - length)[used] - ends[:-1]
+        return flat[np.repeat(shift, length[used]) + np.arange(ends[-1])], ends[np.array(split.offsets)[1:] - split.offsets[0].as_py()]
 
 
 def _pack(shared, end_id: int, block_tokens: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core already
-        words, end = WordIds(Tokenizer.from_str(shared.value)), np.array([end_id], np.uint32).tobytes()
-        docs, held, size = [], [], 0
+        # What a process has learnt about words stays with the broadcast value for its next tasks.
+        words = shared.value.get("words") or shared.value.setdefault("words", WordIds(shared.value["tokenizer"]))
+        docs, sizes, held = [], [], []
 
         def block() -> pa.RecordBatch:
-            starts = np.cumsum([0, *[len(x) // 4 for x in held]])
-            data = pack_block(np.array(docs, np.int64), starts, np.frombuffer(b"".join(held), np.uint32))
+            data = pack_block(np.concatenate(docs), np.cumsum([0, *np.concatenate(sizes)]), np.concatenate(held))
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["block"])
 
         for whole in batches:
-            for start in range(0, whole.num_rows, 200):
-                batch = whole.slice(start, 200)
-                for doc, ids in zip(batch.column("id").to_pylist(), words.encode([t or "" for t in batch.column("text").to_pylist()])):
-                    if held and size + len(ids) // 4 >= block_tokens:
-                        yield block()
-                        docs, held, size = [], [], 0
-                    docs.append(doc)
-                    held.append(ids + end)
-                    size += len(ids) // 4 + 1
+            for start in range(0, whole.num_rows, SLICE):
+                part = whole.slice(start, SLICE)
+                tokens, ends = words.encode(part.column("text").fill_null(""))
+                tokens, ends = np.insert(tokens, ends, end_id), ends + np.arange(1, len(ends) + 1)
+                ids, first, done = part.column("id").to_numpy(), 0, 0
+                while first < len(ids):
+                    # As many documents as the block has room for, or one that is longer than a block.
+                    room = block_tokens - sum(map(len, held))
+                    last = int(np.searchsorted(ends, done + room, "right"))
+                    if last <= first:
+                        if held:
+                            yield block()
+                            docs, sizes, held = [], [], []
+                            continue
+                        last = first + 1
+                    docs.append(ids[first:last])
+                    sizes.append(np.diff(ends[first:last], prepend=done))
+                    held.append(tokens[done:ends[last - 1]])
+                    first, done = last, ends[last - 1]
         if held:
             yield block()
     return pack
@@ -130,12 +155,11 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_c
                  block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode every text and write the ids to files in ``folder``, by rising document id.
 
-    ``tokenizer`` is a file of the ``tokenizers`` library whose ids don't join
-    characters across blanks. ``end_id`` closes each document; a null text counts as empty. Ids
+    ``tokenizer`` is a file of the ``tokenizers`` library that cuts texts as :class:`WordIds` says. ``end_id`` closes each document; a null text counts as empty. Ids
     are whole numbers and not null; rows that repeat one follow each other in order of their texts.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())  # as large as the vocabulary
+        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": file.read()})  # as large as the vocabulary
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     blocks = rows.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(_pack(shared, end_id, block_tokens), "block binary")
     # The text writer puts bytes out unchanged, into any store that Spark reaches, and a line break after each block.
