@@ -31,7 +31,7 @@ BLOCKS_PER_FILE = 16
 MOST_WORDS = 1_000_000
 STOPS = ".,;:!?"
 #: Documents encoded together.
-SLICE = 4000
+SLICE = 10_000
 
 
 def _aligned(part: bytes) -> bytes:
@@ -81,7 +81,19 @@ class TokenBlock:
         return found
 
     def document(self, i: int) -> np.ndarray:
-        return self.at(np.arange(self.starts[i], self.starts[i + 1]))
+        """The tokens of a document: neighbours stay neighbours in each level."""
+        start, end = int(self.starts[i]), int(self.starts[i + 1])
+        found, open_ = np.zeros(end - start, np.uint32), slice(None)
+        for level, (low, goes_on, before) in enumerate(self.levels):
+            found[open_] |= low[start:end].astype(np.uint32) << np.uint32(8 * level)
+            further = np.unpackbits(goes_on.view(np.uint8)[start >> 3:(end + 7) >> 3], bitorder="little")[start & 7:(start & 7) + end - start]
+            if not further.any():
+                break
+            open_ = np.flatnonzero(further) if level == 0 else open_[further.astype(bool)]
+            word, bit = goes_on[start >> 6], np.uint64(start & 63)
+            start = int(before[start >> 6]) + int(np.bitwise_count(word & ((np.uint64(1) << bit) - np.uint64(1))))
+            end = start + len(open_)
+        return found
 
 
 class WordIds(dict):

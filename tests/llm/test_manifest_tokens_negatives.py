@@ -80,7 +80,9 @@ def test_any_token_of_a_block_is_found_by_its_place():
     tokens = np.random.default_rng(3).choice(np.array([0, 255, 256, 65_535, 65_536, 2 ** 32 - 1, 77], np.uint32), 5000)
     block = token_files.TokenBlock(b"before" + token_files.pack_block(np.array([4, 9]), np.array([0, 4000, 5000]), tokens), 6)
     places = np.random.default_rng(4).permutation(5000)[:700]
-    assert (block.at(places) == tokens[places]).all() and (block.document(1) == tokens[4000:]).all()
+    assert (block.at(places) == tokens[places]).all() and (block.document(1) == tokens[4000:]).all() and (block.document(0) == tokens[:4000]).all()
+    split = token_files.TokenBlock(token_files.pack_block(np.arange(3), np.array([0, 77, 1331, 5000]), tokens))
+    assert all((split.document(i) == tokens[a:b]).all() for i, (a, b) in enumerate([(0, 77), (77, 1331), (1331, 5000)]))
     empty = token_files.TokenBlock(token_files.pack_block(np.array([1]), np.array([0, 0]), tokens[:0]))
     assert len(empty.document(0)) == 0
 
