@@ -16,8 +16,9 @@ Two rules depend on earlier posts of the same batch:
   lower seqs, so the rounds converge to the one-by-one result; each round's
   verdicts are written to the shared folder to keep plans short.
 
-New ids are ``max(stored id) + seq``: distinct from every stored id and from each
-other, and the same on every rerun.
+While posts are judged, a new record goes by ``max(stored id) + seq``, which no other
+has. When a batch is applied, the records it adds are numbered on from the highest stored
+id in order of seq, without gaps. Both are the same on every rerun.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from matchframe.functions.dates import iso_date
 from matchframe.functions.numbers import STRICT_INT, parse_strict_int
 from matchframe.functions.text import strip_ws
-from matchframe.operators.scans import DEFAULT_BUCKET_BITS, last_before, prefix_sum
+from matchframe.operators.rows import with_positions
+from matchframe.operators.scans import DEFAULT_BUCKET_BITS, last_before, prefix_sum, running
 from matchframe.plans.maintenance import with_sentinel
 from matchframe.schemas import EDITION_FORM_FIELDS, MATCH_FORM_FIELDS, PLAYER_FORM_FIELDS
 from matchframe.session import scratch_root
@@ -43,7 +45,10 @@ CHANGED_BY = "app_user"
 DEFAULT_HOST = "TBD"
 MATCH_EDIT_FIELDS = ("home_score", "away_score", "stage", "attendance", "match_date")
 PLAYER_EDIT_FIELDS = ("name", "country_id")
+#: What can be posted, by target.
+SUPPORTED = {"matches": ("INSERT", "UPDATE", "DELETE"), "players": ("INSERT", "UPDATE", "DELETE"), "tournaments": ("INSERT",)}
 INT_MAX = 2147483647
+ID_BASE = {"matches": "m", "players": "p", "tournaments": "e"}
 STORED_AT = -(1 << 61)  # position of stored holdings: before every post
 
 
@@ -360,7 +365,8 @@ class ChangeBatch:
     def edition_inserts(self) -> DataFrame:
         p = self._of("tournaments", "INSERT")
         year = _int("year")
-        stored = self.t.tournaments.select(F.col("year").cast("long").alias("_y"), F.lit(True).alias("_held"))
+        # Two stored editions may share a year; a post must meet it once.
+        stored = self.t.tournaments.select(F.col("year").cast("long").alias("_y"), F.lit(True).alias("_held")).distinct()
         j = p.withColumn("_year", year).join(stored, F.col("_year") == F.col("_y"), "left")
         bad = F.col("_year").isNull() | (F.col("_year") <= 0) | (F.col("_year") > INT_MAX)
         pre = j.withColumn("_pre", _first_reason((bad, "bad_value"), (F.col("_held").isNotNull(), "duplicate_key")))
@@ -393,9 +399,20 @@ class ChangeBatch:
             self.edition_inserts.select("seq", (F.lit(self.id_bases["e"]) + F.col("seq")).alias("_id"), "reason"),
         ]
         judged = reduce(DataFrame.unionByName, parts)
+        supported = reduce(Column.__or__, [(F.col("target") == target) & F.col("action").isin(*actions) for target, actions in SUPPORTED.items()])
         return (self.posts.join(judged, "seq", "left")
-                .withColumn("reason", F.when(F.col("_id").isNull() & F.col("reason").isNull(),
-                                             F.lit("unknown_record")).otherwise(F.col("reason"))))
+                .withColumn("reason", F.when(~supported, F.lit("unsupported")).when(
+                    F.col("_id").isNull() & F.col("reason").isNull(), F.lit("unknown_record")).otherwise(F.col("reason"))))
+
+    def number_inserts(self) -> DataFrame:
+        """The verdicts with final ids for new records: on from the highest stored id of
+        their table, in order of seq and without gaps."""
+        verdicts = write_table(self.verdicts, f"{self._work}/verdicts")
+        placed = with_positions(verdicts.filter(F.col("reason").isNull() & (F.col("action") == "INSERT")).select("target", "seq"), ["target", "seq"])
+        first = placed.groupBy("target").agg(F.min("position").alias("first"))
+        highest = F.create_map(*[F.lit(x) for name in SUPPORTED for x in (name, self.id_bases[ID_BASE[name]])])
+        ids = placed.join(first, "target").select("seq", (highest[F.col("target")] + F.col("position") - F.col("first") + 1).alias("_new_id"))
+        return verdicts.join(ids, "seq", "left").withColumn("_id", F.coalesce("_new_id", "_id")).drop("_new_id")
 
     def pin_verdicts(self, verdicts: DataFrame) -> None:
         """Use an already written copy of :attr:`verdicts` from here on."""
@@ -438,6 +455,11 @@ class ChangeBatch:
     def new_tables(self) -> dict[str, DataFrame]:
         """The matches, players, player_stats and tournaments tables after the batch."""
         t = self.t
+        final = self.verdicts.select("seq", F.col("_id").alias("_final"))
+
+        def numbered(new: DataFrame, id_col: str) -> DataFrame:
+            return new.join(final, "seq").withColumn(id_col, F.col("_final")).drop("_final")
+
         # matches: edits overwrite, deletes flag, inserts append
         e = self.match_edits.select(F.col("match_id").alias("_mid"), *[F.col(c).alias(f"_n_{c}") for c in
                                                                       MATCH_EDIT_FIELDS], F.lit(True).alias("_ed"))
@@ -451,7 +473,7 @@ class ChangeBatch:
                 cols.append((F.col("is_deleted") | F.col("_del").isNotNull()).alias(c))
             else:
                 cols.append(F.col(c))
-        inserted = self.new_matches.drop("seq").withColumnRenamed("_changed_at", "created_at")
+        inserted = numbered(self.new_matches, "match_id").drop("seq").withColumnRenamed("_changed_at", "created_at")
         matches = m.select(*cols).unionByName(inserted)
         # players: renames overwrite, deletes flag, inserts append
         pe = self.player_edits.select(F.col("player_id").alias("_pid"), F.col("name").alias("_n_name"),
@@ -462,15 +484,15 @@ class ChangeBatch:
             "player_id", F.coalesce("_n_name", "name").alias("name"),
             F.when(F.col("_pid").isNotNull(), F.col("_n_cid")).otherwise(F.col("country_id")).alias("country_id"),
             "position", "birth_year", (F.col("is_deleted") | F.col("_del").isNotNull()).alias("is_deleted"))
-        players = players.unionByName(self.new_players.select(*t.players.columns))
+        players = players.unionByName(numbered(self.new_players, "player_id").select(*t.players.columns))
         # player_stats: career rows replace any row with the same player and edition
-        cs = self.career_stats.select(
+        cs = numbered(self.career_stats, "player_id").select(
             (F.lit(self.id_bases["s"]) + F.col("seq")).alias("stat_id"), "player_id", "tournament_id", "goals",
             "assists", "matches_played")
         stats = (t.player_stats.join(cs.select("player_id", "tournament_id"), ["player_id", "tournament_id"],
                                      "left_anti").select(*t.player_stats.columns).unionByName(cs))
         # Career stats rows refer to edition 0, so it must exist when they are written.
-        tournaments = with_sentinel(t.tournaments.unionByName(self.new_editions.drop("seq")))
+        tournaments = with_sentinel(t.tournaments.unionByName(numbered(self.new_editions, "tournament_id").drop("seq")))
         return {"matches": matches, "players": players, "player_stats": stats, "tournaments": tournaments}
 
 
@@ -499,6 +521,33 @@ def update_matches(spark: SparkSession, source) -> DataFrame:
                     (F.col("_was") | F.col("_del").isNotNull()).alias("is_deleted"), "last_seq")
 
 
+def match_history(spark: SparkSession, source) -> DataFrame:
+    """Every version of every stored match through the batch: version 0 as stored, then
+    one for each valid edit or delete in order of seq, with the seq that ends it.
+
+    An edit carries all values it writes, a delete only the flag, so a version takes
+    its values from the latest edit up to it. The posts of a match are looked along
+    in pieces, so one match may hold a large part of them."""
+    b = _batch(spark, source)
+    values = F.struct(*MATCH_EDIT_FIELDS)
+    edits = b.match_updates.filter(F.col("reason").isNull()).select(
+        F.col("record_id").alias("match_id"), "seq", "action", "changed_at", match_edit_values().dropFields("last_seq").alias("edit"), F.lit(0).alias("gone"))
+    deletes = b.deletes.filter(F.col("reason").isNull() & (F.col("target") == "matches")).select(
+        F.col("record_id").alias("match_id"), "seq", "action", "changed_at", F.lit(None).cast(edits.schema["edit"].dataType).alias("edit"), F.lit(1).alias("gone"))
+    steps = write_table(edits.unionByName(deletes).withColumn("one", F.lit(1)), f"{b._work}/match_steps")
+    along = running(steps, ["match_id"], "seq", sums={"earlier": "one", "gone_before": "gone"}, lasts={"edit_before": "edit"}, nexts={"to_seq": "seq"})
+    stored = b.t.matches.select("match_id", values.alias("stored"), F.col("is_deleted").alias("was_deleted"))
+    first = steps.groupBy("match_id").agg(F.min("seq").alias("to_seq"))
+    nothing = lambda c: F.lit(None).cast(steps.schema[c].dataType).alias(c)
+    versions = along.join(stored, "match_id").select(
+        "match_id", (F.col("earlier") + 1).cast("int").alias("version"), "action", F.col("seq").alias("from_seq"), "to_seq", "changed_at",
+        F.coalesce("edit", "edit_before", "stored").alias("v"), (F.col("was_deleted") | (F.col("gone") + F.col("gone_before") > 0)).alias("is_deleted"))
+    untouched = stored.join(first, "match_id", "left").select(
+        "match_id", F.lit(0).alias("version"), nothing("action"), nothing("seq").alias("from_seq"), "to_seq", nothing("changed_at"),
+        F.col("stored").alias("v"), F.col("was_deleted").alias("is_deleted"))
+    return untouched.unionByName(versions).select("match_id", "version", "action", "from_seq", "to_seq", "changed_at", "v.*", "is_deleted")
+
+
 def soft_delete(spark: SparkSession, source) -> DataFrame:
     """Matches and players flagged by delete posts; related rows untouched."""
     return _batch(spark, source).soft_deletes()
@@ -541,6 +590,21 @@ def change_rejects(spark: SparkSession, source) -> DataFrame:
     return _batch(spark, source).rejects()
 
 
+def apply_batch(b: ChangeBatch, root: str) -> Catalog:
+    """Write the tables after the batch, its audit rows, rejects and verdicts as one
+    snapshot under ``root``, published last. Records of earlier batches are carried on."""
+    snap = Snapshot(b.spark, root)
+    b.pin_verdicts(snap.write("post_verdicts", b.number_inserts()))
+    for name, df in b.new_tables().items():
+        snap.write_stored(name, df)
+    for name, new in (("audit_log", b.audit().withColumnRenamed("seq", "log_id")), ("change_rejects", b.rejects())):
+        old = b._optional(name)
+        snap.write(name, new if old is None else old.select(*new.columns).unionByName(new))
+    for unchanged in ("countries", "venues", "match_events", "change_posts"):
+        snap.keep(unchanged, b.t)
+    return snap.publish()
+
+
 def apply_change_posts(spark: SparkSession, source, out: str | None = None) -> DataFrame:
     """Apply the whole batch: write new matches, players, player_stats and
     tournaments tables with the audit rows and the rejected posts as one
@@ -549,24 +613,24 @@ def apply_change_posts(spark: SparkSession, source, out: str | None = None) -> D
     reject list are not applied again but counted as recorded, so applying a
     batch twice changes nothing more and returns the same counts."""
     b = _batch(spark, source)
-    snap = Snapshot(spark, job_root(spark, "apply_change_posts", out))
-    verdicts = snap.write("post_verdicts", b.verdicts)
-    b.pin_verdicts(verdicts)
-    for name, df in b.new_tables().items():
-        snap.write_stored(name, df)
-    audit = b.audit().withColumnRenamed("seq", "log_id")
-    old_audit = b._optional("audit_log")
-    if old_audit is not None:
-        audit = old_audit.select(*audit.columns).unionByName(audit)
-    audit = snap.write("audit_log", audit)
-    rejects = b.rejects()
-    old_rejects = b._optional("change_rejects")
-    if old_rejects is not None:
-        rejects = old_rejects.select(*rejects.columns).unionByName(rejects)
-    snap.write("change_rejects", rejects)
-    for unchanged in ("countries", "venues", "match_events", "change_posts"):
-        snap.keep(unchanged, b.t)
-    snap.publish()
-    applied = audit.select(F.col("log_id").alias("seq"), F.lit(True).alias("_applied"))
+    after = apply_batch(b, job_root(spark, "apply_change_posts", out))
+    applied = after.table("audit_log").select(F.col("log_id").alias("seq"), F.lit(True).alias("_applied"))
     return (b.t.change_posts.dropDuplicates(["seq"]).join(applied, "seq", "left").groupBy("target", "action").agg(
         F.count("*").alias("posts"), F.count("_applied").alias("applied"), F.count_if(F.col("_applied").isNull()).alias("rejected")))
+
+
+def apply_next_posts(spark: SparkSession, source, out: str | None = None) -> DataFrame:
+    """Apply the batch ``change_posts`` and then ``change_posts_next`` to the tables it leaves.
+
+    A post sent again with the next batch has no effect, whether it was applied or
+    refused before. Each batch is published as a snapshot of its own, and a post can only
+    refer to records that stood before its batch. Returns every post of the next batch with its
+    outcome, the reason it was refused, and the id it concerns (for an applied insert the new one)."""
+    t, root = catalog(spark, source), job_root(spark, "apply_next_posts", out)
+    between = apply_batch(ChangeBatch(t), root)
+    after = apply_batch(ChangeBatch(between.with_tables(change_posts=t.table("change_posts_next"))), root)
+    verdicts = after.table("post_verdicts").select("seq", "reason", "_id", F.lit(True).alias("judged"))
+    outcome = F.when(F.col("judged").isNull(), "repeat").when(F.col("reason").isNull(), "applied").otherwise("rejected")
+    new_id = F.when((F.col("action") == "INSERT") & (F.col("outcome") == "applied"), F.col("_id")).otherwise(F.col("record_id"))
+    return (t.table("change_posts_next").dropDuplicates(["seq"]).join(verdicts, "seq", "left").withColumn("outcome", outcome)
+            .select("seq", "target", "action", "outcome", "reason", new_id.alias("record_id")))

@@ -36,6 +36,7 @@ from matchframe.functions.events import GOAL_TYPES, parsed_tokens
 from matchframe.functions.numbers import parse_grouped_int, parse_strict_int, parse_truncated_int
 from matchframe.functions.stages import stage_round
 from matchframe.functions.text import clean_text, strip_ws
+from matchframe.operators.nearest import nearest_names
 from matchframe.operators.rows import keep_first
 from matchframe.plans.maintenance import SENTINEL_HOST
 from matchframe.sources.catalog import Catalog, catalog
@@ -510,6 +511,18 @@ def clean_team_names(spark: SparkSession, source) -> DataFrame:
                                                                  "lines")
 
 
+def suggest_team_aliases(spark: SparkSession, source) -> DataFrame:
+    """For each loaded team that the lookup doesn't know, the known team nearest in
+    spelling, its distance, and the match lines at stake. Nothing is changed."""
+    ld = _load(spark, source)
+    known = ld.t.team_names.filter(F.col("canonical").isNull()).select("name").distinct()
+    unknown = ld.teams.select("name").join(known, "name", "left_anti")
+    played = ld.resolved_match_lines.select(F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("name"))
+    lines = played.groupBy("name").agg(F.count("*").alias("n"))
+    return (nearest_names(unknown, known).join(lines, "name", "left")
+            .select("name", F.col("nearest").alias("suggestion"), "distance", F.coalesce("n", F.lit(0)).cast("long").alias("match_lines")))
+
+
 def load_all_tables(spark: SparkSession, source, out: str | None = None,
                     loaded_at: datetime | None = None) -> DataFrame:
     """Full refresh: build the seven stored tables, the quarantine and the load

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from matchframe.functions.numbers import ratio_2dp
 from matchframe.functions.stages import stage_bucket
 from matchframe.functions.text import contains_ascii_ci, equals_ascii_ci
-from matchframe.operators.rows import top_ranked
+from matchframe.operators.rows import top_ranked, with_positions
 from matchframe.plans.common import live, name_of, real_editions, sum0, team_sides
 from matchframe.sources.catalog import Catalog, catalog
 
@@ -523,3 +523,15 @@ def edition_top_scorers(spark: SparkSession, source, k: int = 5) -> DataFrame:
     ranked = j.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= k)
     return ranked.select("tournament_id", "year", "position", "player_id", "player", "country",
                          F.col("goals").cast("long").alias("goals"), F.col("matches").cast("long").alias("matches"))
+
+
+def list_positions(spark: SparkSession, source) -> DataFrame:
+    """The position of every live player in the list by goals, and of every team in
+    the list by titles and matches. Ties go to the smaller id."""
+    players = player_totals_of(catalog(spark, source)).select("player_id", "name", "total_goals")
+    teams = country_summary(spark, source).select("country_id", "name", "tournaments_won", "total_matches")
+    lists = {"players": (players, "player_id", [F.col("total_goals").desc()]),
+             "countries": (teams, "country_id", [F.col("tournaments_won").desc(), F.col("total_matches").desc()])}
+    return reduce(DataFrame.unionByName, [
+        with_positions(rows, [*by, F.col(key)]).select(F.lit(name).alias("list"), "position", F.col(key).alias("id"), "name")
+        for name, (rows, key, by) in lists.items()])

@@ -15,6 +15,18 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
 
 
+# Values that stand for a column that a table written earlier lacks; Spark fills
+# them in when it reads such a table. Stored nulls stay null.
+DEFAULTS = {"is_deleted": "false", **dict.fromkeys(
+    ("home_score", "away_score", "goals", "assists", "matches_played", "total_goals", "total_matches", "total_attendance"), "0")}
+
+
+def _stored(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A stored table's schema, with the declared defaults."""
+    return T.StructType([T.StructField(name, dtype, True, {"EXISTS_DEFAULT": DEFAULTS[name]} if name in DEFAULTS else None)
+                         for name, dtype in fields])
+
+
 def _text(*names: str) -> list[tuple[str, T.DataType]]:
     return [(n, S) for n in names]
 
@@ -36,29 +48,29 @@ ROSTER_SHEET = _struct(("line_no", L), *_text(
 
 TEAM_NAMES = _struct(*_text("name", "canonical", "confederation"))
 
-COUNTRIES = _struct(("country_id", L), ("name", S), ("confederation", S), ("created_at", TS))
+COUNTRIES = _stored(("country_id", L), ("name", S), ("confederation", S), ("created_at", TS))
 
-TOURNAMENTS = _struct(
+TOURNAMENTS = _stored(
     ("tournament_id", L), ("year", I), ("host_country", S), ("winner", S), ("runner_up", S),
     ("third_place", S), ("total_goals", L), ("total_matches", L), ("total_attendance", L))
 
-VENUES = _struct(("venue_id", L), ("name", S), ("city", S), ("country", S), ("capacity", L))
+VENUES = _stored(("venue_id", L), ("name", S), ("city", S), ("country", S), ("capacity", L))
 
-MATCHES = _struct(
+MATCHES = _stored(
     ("match_id", L), ("tournament_id", L), ("venue_id", L), ("home_team_id", L),
     ("away_team_id", L), ("home_score", I), ("away_score", I), ("stage", S),
     ("round_num", I), ("match_date", D), ("attendance", L), ("is_deleted", B),
     ("created_at", TS))
 
-PLAYERS = _struct(
+PLAYERS = _stored(
     ("player_id", L), ("name", S), ("country_id", L), ("position", S), ("birth_year", I),
     ("is_deleted", B))
 
-MATCH_EVENTS = _struct(
+MATCH_EVENTS = _stored(
     ("event_id", L), ("match_id", L), ("player_id", L), ("event_type", S), ("minute", I),
     ("team_id", L))
 
-PLAYER_STATS = _struct(
+PLAYER_STATS = _stored(
     ("stat_id", L), ("player_id", L), ("tournament_id", L), ("goals", L), ("assists", L),
     ("matches_played", L))
 
@@ -94,7 +106,22 @@ STORED_TABLES = {
     "player_stats": PLAYER_STATS,
 }
 
-ALL_TABLES = {**RAW_SHEETS, **STORED_TABLES, "change_posts": CHANGE_POSTS, "audit_log": AUDIT_LOG}
+# Columns without which a stored table can't be read: nothing could stand for them.
+REQUIRED = {
+    "countries": ("country_id", "name"),
+    "tournaments": ("tournament_id", "year", "host_country"),
+    "venues": ("venue_id", "name", "city", "country"),
+    "matches": ("match_id", "tournament_id", "home_team_id", "away_team_id", "stage"),
+    "players": ("player_id", "name", "country_id"),
+    "match_events": ("event_id", "match_id", "event_type"),
+    "player_stats": ("stat_id", "player_id", "tournament_id"),
+}
+
+# The sheets as exported again later, beside the ones now loaded.
+NEWER_SHEETS = {name: f"{name}_new" for name in ("edition_sheet", "match_sheet", "roster_sheet")}
+
+ALL_TABLES = {**RAW_SHEETS, **STORED_TABLES, **{newer: RAW_SHEETS[name] for name, newer in NEWER_SHEETS.items()},
+              "change_posts": CHANGE_POSTS, "change_posts_next": CHANGE_POSTS, "audit_log": AUDIT_LOG}
 
 # The stored tables in dependency order (parents before children).
 STORED_ORDER = ("tournaments", "countries", "venues", "matches", "players",

@@ -49,6 +49,10 @@ class Catalog:
             self._frames[name] = df
         return self._frames[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """The table with the columns it really has, whatever its schema declares."""
+        return self.spark.read.parquet(self.path(name)) if self.is_stored(name) else self._frames[name]
+
     __getitem__ = table
 
     def __getattr__(self, name: str) -> DataFrame:

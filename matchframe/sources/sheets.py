@@ -12,10 +12,14 @@ numbering pass runs in one task, and the keys stay below the sheets' size in byt
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from matchframe.schemas import RAW_SHEETS
+from matchframe.sources.tables import job_root, write_table
+
 
 def read_sheet_csv(spark: SparkSession, path: str, columns: Sequence[str], *, header: bool = True,
                    null_tokens: Sequence[str] = (), multi_line: bool = False) -> DataFrame:
@@ -43,3 +47,45 @@ def read_sheet_csv(spark: SparkSession, path: str, columns: Sequence[str], *, he
     cols = [F.when(F.col(n).isin(*null_tokens), F.lit(None).cast("string")).otherwise(F.col(n)).alias(n)
             if null_tokens else F.col(n) for n in names]
     return keyed.select(line_no.alias("line_no"), *cols, F.col("_spill").alias("overflow"))
+
+
+def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records of the CSV files at ``path``, by the names in their header line:
+    ``record_no``, the columns as text, and ``overflow``, the whole record where it has too many fields.
+
+    Records are numbered from 1 without gaps, file by file in order of their names, so
+    it doesn't matter how a sheet is split. A blank field is null, all other text stays as it is,
+    line breaks inside quotes included; so a file is read by one task, and large exports should
+    come in several. Blanks around header names don't count; a record that is too short is filled up with nulls."""
+    reader = (spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("encoding", "UTF-8")
+              .option("columnPruning", False).option("enforceSchema", True))
+    header = [c.strip() for c in reader.csv(path).columns]
+    if missing := [c for c in columns if c not in header]:
+        raise ValueError(f"the sheet at {path} has no column {', '.join(missing)}")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, "__record"]])
+    raw = reader.schema(schema).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "__record").csv(path).select(
+        "*", F.col("_metadata.file_path").alias("__file"), F.monotonically_increasing_id().alias("__at"))
+    files = raw.groupBy("__file").agg(F.min("__at").alias("__first"), F.count("*").alias("__n"))
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("__file", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    # Only records with too few or too many fields are kept whole; commas inside quotes divide nothing.
+    plain = F.regexp_replace("__record", '"[^"]*"', "")
+    too_long = F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit(""))) >= len(header)
+    return raw.join(starts, "__file").select(
+        (F.col("__start") + F.col("__at") - F.col("__first") + 1).alias("record_no"),
+        *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns], F.when(too_long, F.col("__record")).alias("overflow"))
+
+
+def import_sheets(spark: SparkSession, paths: Mapping[str, str], out: str | None = None) -> DataFrame:
+    """Read exported CSV sheets (``paths`` by sheet name) and write each as the raw table
+    that the full load takes, under ``out``. Over-long records stay there for the load to
+    quarantine where the sheet has a column for them. Returns the others: ``sheet, record_no, fields``."""
+    root, records = job_root(spark, "import_sheets", out), []
+    for sheet, path in paths.items():
+        names = RAW_SHEETS[sheet].fieldNames()
+        fields = [c for c in names if c not in ("line_no", "overflow")]
+        read = read_records(spark, path, fields).withColumnRenamed("record_no", "line_no")
+        table = write_table(read.select(*names) if "overflow" in names else read.filter("overflow is null").select(*names), f"{root}/{sheet}.parquet")
+        kept = table.filter("overflow is null") if "overflow" in names else table
+        records.append(kept.select(F.lit(sheet).alias("sheet"), F.col("line_no").alias("record_no"), F.array(*fields).alias("fields")))
+    return reduce(DataFrame.unionByName, records)

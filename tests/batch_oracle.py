@@ -17,7 +17,8 @@ INT_MAX = (1 << 31) - 1
 
 
 def read(root, name):
-    return pq.read_table(os.path.join(root, f"{name}.parquet")).to_pylist()
+    """The rows of a table in the folder ``root``, or of one given as a list by name."""
+    return root[name] if isinstance(root, dict) else pq.read_table(os.path.join(root, f"{name}.parquet")).to_pylist()
 
 
 def field(v):

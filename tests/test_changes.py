@@ -127,7 +127,7 @@ def test_apply_change_posts_counts_and_twice(spark, expected, scale):
     assert first.matches.count() == src.matches.count() + len(expected[scale]["new_matches"])
 
 
-@pytest.mark.parametrize("name", ["append_matches", "update_matches", "soft_delete", "add_editions"])
+@pytest.mark.parametrize("name", ["append_matches", "update_matches", "soft_delete", "add_editions", "match_history"])
 @pytest.mark.parametrize("scale", SCALES)
 def test_change_job_matches_sql(spark, name, scale):
     from matchframe.plans import reference_sql
@@ -172,3 +172,50 @@ def test_integers_beyond_64_bits_in_posts(spark):
     found = {r["seq"]: r["reason"] for r in changes.change_rejects(spark, batch).collect()}
     assert found == {1: "unknown_reference", 2: "unknown_reference", 3: "bad_value", 4: "bad_value",
                      5: "unknown_reference", 6: "bad_value"}
+
+
+def test_next_batch_goes_on_where_the_last_one_ended(spark):
+    root = os.path.join(data_root(), "sf0.01")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = {r.seq: r for r in changes.apply_next_posts(spark, root, out=out).collect()}
+    src, final = Catalog(spark, root), current_snapshot(spark, out)
+    first_folder = min(os.listdir(os.path.join(out, "snapshots")))
+    between = Catalog(spark, os.path.join(out, "snapshots", first_folder))
+    # New records are numbered on without gaps, over both batches.
+    for name, key in (("matches", "match_id"), ("players", "player_id"), ("tournaments", "tournament_id")):
+        stored, now = [{r[0] for r in t.table(name).select(key).collect()} for t in (src, final)]
+        assert sorted(now - stored) == list(range(max(stored) + 1, max(stored) + 1 + len(now - stored))) and now > stored
+    # The second batch, one post at a time on the tables that the first one left.
+    plain = lambda df: [r.asDict() for r in df.collect()]
+    sent = {r.seq for r in src.change_posts.select("seq").collect()}
+    posts = [p for p in plain(src.table("change_posts_next")) if p["seq"] not in sent]
+    tables = {n: plain(between.table(n)) for n in ("matches", "players", "tournaments")} | {n: plain(src.table(n)) for n in ("countries", "venues")}
+    expected = simulate(tables | {"change_posts": posts})
+    assert {s for s, r in got.items() if r.outcome == "repeat"} == {p["seq"] for p in plain(src.table("change_posts_next"))} & sent != set()
+    supported = lambda r: r[2] in changes.SUPPORTED.get(r[1], ())
+    assert {s: r.reason for s, r in got.items() if r.outcome == "rejected"} == {
+        r[0]: r[3] if supported(r) else "unsupported" for r in expected["rejects"]}
+    applied = {s: r for s, r in got.items() if r.outcome == "applied"}
+    assert set(applied) == {a[0] for a in expected["audit"]}
+    assert all(applied[a[0]].record_id == a[2] for a in expected["audit"] if a[3] != "INSERT")
+    assert any(a[3] != "INSERT" and a[2] > max(r.match_id for r in src.matches.select("match_id").collect()) for a in expected["audit"] if a[1] == "matches")
+
+
+def test_a_year_stored_twice_refuses_a_post_once(spark):
+    src = Catalog(spark, os.path.join(data_root(), "sf0.01"))
+    held = src.tournaments.filter("year > 0").first()
+    twice = src.tournaments.unionByName(src.tournaments.filter(F.col("year") == held.year).withColumn("tournament_id", F.lit(999).cast("long")))
+    post = {"seq": 1, "target": "tournaments", "action": "INSERT", "year": str(held.year)}  # made up
+    posts = spark.createDataFrame([tuple(post.get(c) for c in CHANGE_POSTS.names)], CHANGE_POSTS)
+    found = changes.change_rejects(spark, src.with_tables(tournaments=twice, change_posts=posts)).collect()
+    assert [(r.seq, r.reason) for r in found] == [(1, "duplicate_key")]
+
+
+def test_latest_versions_equal_the_edited_matches(spark, sf001):
+    history = changes.match_history(spark, sf001)
+    latest = {r.match_id: r for r in history.filter("to_seq is null").collect()}
+    for r in changes.update_matches(spark, sf001).collect():
+        now = latest[r.match_id]
+        assert (now.home_score, now.away_score, now.stage, now.attendance, now.match_date, now.is_deleted) == (
+            r.home_score, r.away_score, r.stage, r.attendance, r.match_date, r.is_deleted)
+    assert history.filter("version = 0").count() == Catalog(spark, sf001).matches.count() == len(latest)

@@ -15,7 +15,7 @@ REPORTS = [
     "table_counts", "table_preview", "player_totals",
     "top_scorers_top15", "event_feed", "scorers_from_events", "team_appearances", "team_titles",
     "team_records", "head_to_head", "head_to_head_records", "player_careers",
-    "edition_standings", "edition_top_scorers",
+    "edition_standings", "edition_top_scorers", "list_positions",
 ]
 
 # Reports whose order is part of the result.
