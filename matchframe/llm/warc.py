@@ -12,6 +12,7 @@ that opens a valid record, goes on from there, and reports the bytes left out.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -45,13 +46,15 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_warc(pages: DataFrame, folder: str, captured_at: str = "1970-01-01T00:00:00Z",
-               records_per_file: int = 20_000) -> None:
+               bytes_per_file: int = 100_000_000) -> None:
     """Write a record for each row of ``pages`` (``page_id, url, html``) to ``folder``.
 
     A null html is an empty payload. Of the pages that share a payload of at least
     ``LEAST_SHARED`` bytes the one with the largest id is stored, and rows that
-    repeat its id too. Line breaks in a url become blanks.
+    repeat its id too. Line breaks in a url become blanks. A file is closed after as many
+    records as make up some ``bytes_per_file`` before packing, by the mean size of a page.
     """
+    mean = pages.agg(F.avg(F.coalesce(F.octet_length("html"), F.lit(0)) + 500)).first()[0] or 500
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
     # Only payloads found twice are joined, so a page that is unlike all others meets no partner.
@@ -79,7 +82,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: str = "1970-01-01T00:
     # The text writer puts bytes out unchanged; an empty gzip member is a separator that readers pass over.
     (records.select(F.col("record").cast("string").alias("value")).write
      .option("encoding", "ISO-8859-1").option("lineSep", gzip_member(b"").decode("latin-1"))
-     .option("maxRecordsPerFile", records_per_file).text(folder))
+     .option("maxRecordsPerFile", max(1, int(bytes_per_file / mean))).text(folder))
 
 
 def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
@@ -102,13 +105,20 @@ def parse_record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
     if data[end:end + len(END)] != END:
         raise ValueError("no end mark after the content")
     content = data[body + len(END):end]
-    digest = headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") == "response" and digest.startswith("sha1:"):
-        if hashlib.sha1(http_payload(content)).hexdigest() != digest[5:].lower():
-            raise ValueError("the payload differs from its digest")
+    digest = payload_digest(headers)
+    if headers.get("warc-type") == "response" and digest and hashlib.sha1(http_payload(content)).hexdigest() != digest:
+        raise ValueError("the payload differs from its digest")
     return headers, content, end + len(END)
 
 
+def payload_digest(headers: dict[str, str]) -> str | None:
+    """The SHA-1 digest that the headers state, in hex; most crawlers write it in base32."""
+    kind, _, value = headers.get("warc-payload-digest", "").partition(":")
+    if kind.lower() != "sha1" or not re.fullmatch("[0-9A-Fa-f]{40}|[A-Za-z2-7]{32}", value):
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
 def http_payload(content: bytes) -> bytes:
     """What follows the HTTP headers."""
     return content.partition(END)[2] if content.startswith(b"HTTP/") else content
@@ -130,21 +140,21 @@ def _member(data: bytes, at: int) -> tuple[bytes, int]:
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes, str | None]]:
-    """All records of an archive, plain or gzipped by record, as ``(offset, length,
+    """All records of an archive, plain or in gzip members, as ``(offset, length,
     headers, content, None)``, and each stretch of bytes that holds no valid record
-    as ``(offset, length, None, b"", problem)``."""
+    as ``(offset, length, None, b"", problem)``. What lies in a member has the member's place."""
     at, gap, problem = 0, None, None
     opening = re.compile(re.escape(MEMBER) + rb"|WARC/1\.\d\r\n")
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
                 plain, end = _member(data, at)
-                found = [parse_record(plain, 0)] if plain else []
-                if found and found[0][2] != len(plain):
-                    raise ValueError("bytes after the record in its gzip member")
+                found = list(salvage(plain))  # a member may hold many records
+                if found and all(headers is None for _, _, headers, _, _ in found):
+                    raise ValueError(found[0][4])
             else:
-                found = [parse_record(data, at)]
-                end = found[0][2]
+                headers, content, end = parse_record(data, at)
+                found = [(at, end - at, headers, content, None)]
         except ValueError as e:
             if gap is None:
                 gap, problem = at, str(e)
@@ -154,8 +164,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
         if gap is not None:
             yield gap, at - gap, None, b"", problem
             gap = None
-        for headers, content, _ in found:
-            yield at, end - at, headers, content, None
+        for _, _, headers, content, trouble in found:
+            yield at, end - at, headers, content, trouble
         at = end
     if gap is not None:
         yield gap, len(data) - gap, None, b"", problem
@@ -179,7 +189,7 @@ def _reader(with_payload: bool):
                         "refers_to": _page(headers.get("warc-refers-to"))}
                 if row["kind"] == "revisit":
                     size = headers.get("x-payload-length", "")
-                    row |= {"payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+                    row |= {"payload_digest": payload_digest(headers),
                             "payload_bytes": int(size) if size.isdigit() else None}
                 else:
                     payload = http_payload(content)

@@ -4,6 +4,7 @@ All texts, keys and pages below are made up for the tests."""
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import itertools
@@ -230,7 +231,7 @@ def test_line_sketch_holds_the_least_hashes(spark):
     lines = spark.createDataFrame([(n, prose(n, n)) for n in (1, 2, 5, 127)], "n int, line string")
     votes = lines.select("n", F.split("line", " ").alias("w"), fuzzy_lines.word_sketch(F.col("line")).alias("s")).select(
         "n", "s", F.transform("w", lambda x, i: F.xxhash64(x, F.get("w", i + 1))).alias("h"))
-    assert all(r["s"] == sorted(set(r["h"]))[:fuzzy_lines.KEPT] for r in votes.collect())
+    assert all(r["s"] == sorted(set(r["h"]))[:fuzzy_lines.WORDS] for r in votes.collect())
 
 
 def test_vector_links(spark):
@@ -260,3 +261,33 @@ def test_secret_scan(spark, odd_docs, no_docs):
     rows = {r["doc_id"]: [s["k"] for s in r["spans"]] for r in secret_scan.scan_secrets(docs, findings).collect()}
     assert rows == {1: [3], 2: [], 3: [0, 1, 2]}
     assert secret_scan.scan_secrets(odd_docs).count() == 10 and secret_scan.scan_secrets(no_docs).isEmpty()
+
+
+def test_archives_of_crawlers(spark, tmp_path):
+    """Digests in base32, and many records in one gzip member, one of them cut short on purpose."""
+    def record(i: int, body: bytes, digest: str) -> bytes:
+        return (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:%d>\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+                % (i, digest.encode(), len(body), body))
+    base32 = lambda body: base64.b32encode(hashlib.sha1(body).digest()).decode()
+    good = [record(i, b"page %d" % i, base32(b"page %d" % i)) for i in range(5)]
+    found = list(warc.salvage(gzip.compress(good[0] + good[1]) + gzip.compress(good[2] + good[3][:-9] + good[4]) + record(6, b"x", base32(b"y"))))
+    assert [(h or {}).get("warc-record-id", problem is not None) for _, _, h, _, problem in found] == [
+        "<urn:page:0>", "<urn:page:1>", "<urn:page:2>", True, "<urn:page:4>", True]
+    pages = spark.createDataFrame([(i, "u", "z" * 9000) for i in range(40)], "page_id long, url string, html string").coalesce(1)
+    warc.write_warc(pages, f"{tmp_path}/w", bytes_per_file=95_000)
+    files = warc.read_warc(spark, f"{tmp_path}/w").groupBy("file").count().collect()
+    assert len(files) >= 4 and sum(r["count"] for r in files) == 40
+
+
+def test_words_changed_in_lines_are_found(spark):
+    """Of lines with one or two words changed nearly all are found, and other lines stay."""
+    pick = random.Random(11)
+    lines, changed = [prose(i, pick.randrange(10, 60)) for i in range(300)], []
+    for i, line in enumerate(lines):
+        words = line.split(" ")
+        for at in pick.sample(range(len(words)), 1 + (len(words) > 20)):
+            words[at] = "changed"
+        changed.append(" ".join(words))
+    docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines + changed)], "doc_id long, text string")
+    gone = {r["id"] for r in fuzzy_lines.repeated_lines(docs).collect()}
+    assert len(gone) >= 0.95 * 300 and min(gone) >= 300
