@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,14 @@ from matchframe.llm.groups import connected
 NEAREST = 8
 PAIRS = np.array(list(combinations(range(NEAREST), 2)))
 LIST = ["label", "dim", "p", "q"]
+#: Each task holds all reference points.
+LEAST_PIVOTS, MOST_PIVOTS = 1024, 16_384
+
+
+def pivots_for(vectors: int) -> int:
+    """So many reference points that the lists keep their length as vectors are added: it
+    goes with the number of vectors over the square of the number of points."""
+    return min(MOST_PIVOTS, max(LEAST_PIVOTS, 10 * isqrt(vectors)))
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -111,15 +120,14 @@ def _compare(least: float):
     return compare
 
 
-def link_vectors(vectors: DataFrame, least: float = 0.98, pivots: int = 1024, block: int = 512, id_col: str = "vec_id",
+def link_vectors(vectors: DataFrame, least: float = 0.98, pivots: int | None = None, block: int = 512, id_col: str = "vec_id",
                  vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each vector.
 
     Only vectors with equal labels and lengths are compared. A null label, a vector
     that is null, empty or zero, or one with a null or non-finite part links with
-    nothing. ``pivots`` reference points come from the vectors, chosen by hash;
-    every vector is indexed. More vectors want more pivots: the lists grow with
-    their number over the square of ``pivots``. Other columns are ignored.
+    nothing. ``pivots`` reference points, by default :func:`pivots_for`, come from the
+    vectors, chosen by hash; every vector is indexed. Other columns are ignored.
     """
     v = F.col("vector")
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"),
@@ -130,6 +138,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, pivots: int = 1024, bl
     classes = staged(keyed.filter("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
         .withColumn("dim", F.size("vector")), "different-vectors")
+    pivots = pivots or pivots_for(classes.count())
     sample = [r[0] for r in classes.orderBy(F.xxhash64("id")).select("vector").limit(pivots).collect()]
     near = staged(classes.select("id", "dim", "vector").mapInArrow(_describe(sample, pivots), "id long, near array<int>"), "pivots")
     described = classes.join(near, "id").select("id", "key.label", "dim", "copies", "near", "vector")
