@@ -28,7 +28,7 @@ MAGIC = b"TOKENS01"
 BLOCK_TOKENS = 1 << 22
 BLOCKS_PER_FILE = 16
 #: Words whose ids a process remembers before it starts anew.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 700_000
 STOPS = ".,;:!?"
 #: Documents encoded together.
 SLICE = 10_000
