@@ -291,3 +291,17 @@ def test_words_changed_in_lines_are_found(spark):
     docs = spark.createDataFrame([(i, x) for i, x in enumerate(lines + changed)], "doc_id long, text string")
     gone = {r["id"] for r in fuzzy_lines.repeated_lines(docs).collect()}
     assert len(gone) >= 0.95 * 300 and min(gone) >= 300
+
+
+def test_long_lines_are_compared_by_words(spark):
+    """Of lines of several thousand characters those with a tenth of the words changed are found, not those with a third."""
+    pick, lines = random.Random(3), []
+    for i, part in enumerate((10, 10, 10, 3, 3, 3)):
+        words = prose(5000 + i, 900).split()
+        lines.append(" ".join(words))
+        for at in pick.sample(range(len(words)), len(words) // part):
+            words[at] = f"changed{at}"
+        lines.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert min(map(len, lines)) > fuzzy_lines.LONG
+    assert {r["id"] for r in fuzzy_lines.repeated_lines(docs).collect()} == {1, 3, 5}
