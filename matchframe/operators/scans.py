@@ -18,6 +18,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 DEFAULT_BUCKET_BITS = 20
 
 
+def large(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that grows with the data, so that both sides are shuffled.
+    Ids take so little room in files that Spark may take millions of rows for a small table,
+    collect them on the driver and send them all to every executor."""
+    return df.hint("merge")
+
+
 def _bucketed(df: DataFrame, pos: str, bits: int) -> DataFrame:
     return df.withColumn("__b", F.shiftright(F.col(pos), bits))
 
@@ -30,7 +37,7 @@ def _join_null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
     for c in cols:
         eq = left[c].eqNullSafe(renamed[f"__r_{c}"])
         cond = eq if cond is None else cond & eq
-    return left.join(renamed, cond).drop(*[f"__r_{c}" for c in cols])
+    return left.join(large(renamed), cond).drop(*[f"__r_{c}" for c in cols])
 
 
 def running(df: DataFrame, keys: Sequence[str], pos: str, sums: Mapping[str, str] | None = None, lasts: Mapping[str, str] | None = None,
