@@ -274,7 +274,7 @@ class ChangeBatch:
         # Holders of each pair just before each check: a running sum per pair.
         active = (prefix_sum(deltas, ["name", "cid"], "pos", "delta", "active", bits)
                   .filter(F.col("probe").isNotNull()).select(F.col("probe").alias("seq"), "active"))
-        judged = probes.join(active, "seq").join(own, "seq")
+        judged = probes.join(large(active), "seq").join(large(own), "seq")
         own_holds = F.coalesce((F.col("cur.name") == F.col("name")) & (F.col("cur.cid") == F.col("cid")),
                                F.lit(False))
         others = F.col("active") - F.when(own_holds, 1).otherwise(0)
