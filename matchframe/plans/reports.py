@@ -17,6 +17,7 @@ from matchframe.functions.numbers import ratio_2dp
 from matchframe.functions.stages import stage_bucket
 from matchframe.functions.text import contains_ascii_ci, equals_ascii_ci
 from matchframe.operators.rows import top_ranked, with_positions
+from matchframe.operators.scans import large
 from matchframe.plans.common import live, name_of, real_editions, sum0, team_sides
 from matchframe.sources.catalog import Catalog, catalog
 
@@ -313,17 +314,16 @@ def scorers_from_events(spark: SparkSession, source) -> DataFrame:
     live matches, to set beside the stored per-edition stats."""
     t = catalog(spark, source)
     matches = live(t.matches).select("match_id", "tournament_id")
-    ev = (t.match_events.filter(F.col("player_id").isNotNull())
-          .join(matches, "match_id")
-          .join(t.players.select("player_id"), "player_id", "left_semi"))
+    ev = t.match_events.filter(F.col("player_id").isNotNull()).join(large(matches), "match_id")
     kind = F.col("event_type")
-    return ev.groupBy("player_id", "tournament_id").agg(
+    counted = ev.groupBy("player_id", "tournament_id").agg(
         F.count_if(kind.isin("goal", "penalty_goal")).alias("goals"),
         F.count_if(kind == "own_goal").alias("own_goals"),
         F.count_if(kind == "yellow_card").alias("yellow_cards"),
         F.count_if(kind == "red_card").alias("red_cards"),
         F.count("*").alias("events"),
     )
+    return counted.join(large(t.players.select("player_id")), "player_id", "left_semi")
 
 
 # ---------------------------------------------------------------------------
