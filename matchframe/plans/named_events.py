@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from matchframe.functions.events import EVENT_TYPES, MINUTE_MAX, MINUTE_MIN
+from matchframe.operators.scans import large
 from matchframe.schemas import MATCH_EVENTS
 from matchframe.sources.catalog import Catalog, catalog
 from matchframe.sources.tables import job_root, write_table
@@ -31,9 +32,9 @@ def resolve_lines(t: Catalog, lines: DataFrame) -> DataFrame:
     for name, out in (("home_team", "_home"), ("away_team", "_away"), ("team", "team_id")):
         found = found.join(_lowest(t.countries, {"name": name}, "country_id", out), name, "left")
     match = {"tournament_id": "_edition", "match_date": "match_date", "home_team_id": "_home", "away_team_id": "_away"}
-    found = found.join(_lowest(t.matches, match, "match_id", "match_id"), list(match.values()), "left")
+    found = found.join(large(_lowest(t.matches, match, "match_id", "match_id")), list(match.values()), "left")
     player = {"name": "player", "country_id": "team_id"}
-    found = found.join(_lowest(t.players, player, "player_id", "player_id"), list(player.values()), "left")
+    found = found.join(large(_lowest(t.players, player, "player_id", "player_id")), list(player.values()), "left")
     sound = (F.col("match_id").isNotNull() & F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
              & (F.col("minute").isNull() | F.col("minute").between(MINUTE_MIN, MINUTE_MAX)))
     return found.select("event_id", "match_id", "player_id", "team_id", "event_type", "minute", sound.alias("stored"))
