@@ -42,7 +42,7 @@ def read_sheet_csv(spark: SparkSession, path: str, columns: Sequence[str], *, he
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = splits.select("_file", "_size").distinct().select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base"))
     starts = splits.join(files, "_file").select("_file", "_block", "_first", "_base")
-    keyed = raw.join(starts, ["_file", "_block"])
+    keyed = raw.join(F.broadcast(starts), ["_file", "_block"])
     line_no = F.col("_base") + F.col("_block") + (F.col("_mono") - F.col("_first"))
     cols = [F.when(F.col(n).isin(*null_tokens), F.lit(None).cast("string")).otherwise(F.col(n)).alias(n)
             if null_tokens else F.col(n) for n in names]
@@ -71,7 +71,8 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     # Only records with too few or too many fields are kept whole; commas inside quotes divide nothing.
     plain = F.regexp_replace("__record", '"[^"]*"', "")
     too_long = F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit(""))) >= len(header)
-    return raw.join(starts, "__file").select(
+    # A row for each file: broadcast, since a shuffle by file would bring all records of a file to one task.
+    return raw.join(F.broadcast(starts), "__file").select(
         (F.col("__start") + F.col("__at") - F.col("__first") + 1).alias("record_no"),
         *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns], F.when(too_long, F.col("__record")).alias("overflow"))
 

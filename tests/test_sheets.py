@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from matchframe.sources.sheets import read_sheet_csv
+from matchframe.sources.sheets import read_records, read_sheet_csv
 from matchframe.sources.tables import export_json, register_views
 
 
@@ -61,3 +61,16 @@ def test_register_views(spark, sf001):
     register_views(spark, {"recent": reports.recent_matches(spark, sf001)})
     assert spark.sql("SELECT count(*) AS n FROM recent").first().n == 8
     assert spark.table("recent").filter(F.col("year") > 0).count() == 8
+
+
+def test_records_are_not_shuffled_by_file(spark, tmp_path):
+    """Whatever Spark takes for a small table, numbering the records never brings a file to one task."""
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for table in (read_records(spark, str(tmp_path), ["x", "y"]), read_sheet_csv(spark, str(tmp_path), ["x", "y"])):
+            plan = table._jdf.queryExecution().executedPlan().toString()
+            assert plan.index("BroadcastHashJoin") < plan.index("Exchange"), plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
