@@ -31,10 +31,11 @@ def resolve_lines(t: Catalog, lines: DataFrame) -> DataFrame:
     found = lines.join(_lowest(t.tournaments, {"year": "year"}, "tournament_id", "_edition"), "year", "left")
     for name, out in (("home_team", "_home"), ("away_team", "_away"), ("team", "team_id")):
         found = found.join(_lowest(t.countries, {"name": name}, "country_id", out), name, "left")
-    match = {"tournament_id": "_edition", "match_date": "match_date", "home_team_id": "_home", "away_team_id": "_away"}
-    found = found.join(large(_lowest(t.matches, match, "match_id", "match_id")), list(match.values()), "left")
+    # Players first, so that their names aren't shuffled again for the matches.
     player = {"name": "player", "country_id": "team_id"}
     found = found.join(large(_lowest(t.players, player, "player_id", "player_id")), list(player.values()), "left")
+    match = {"tournament_id": "_edition", "match_date": "match_date", "home_team_id": "_home", "away_team_id": "_away"}
+    found = found.join(large(_lowest(t.matches, match, "match_id", "match_id")), list(match.values()), "left")
     sound = (F.col("match_id").isNotNull() & F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
              & (F.col("minute").isNull() | F.col("minute").between(MINUTE_MIN, MINUTE_MAX)))
     return found.select("event_id", "match_id", "player_id", "team_id", "event_type", "minute", sound.alias("stored"))

@@ -35,3 +35,9 @@ def test_joins_with_growing_tables_shuffle(spark, sf0001, name):
     make, joins = JOINS[name]
     plan = make(catalog(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("SortMergeJoin") >= joins, plan
+
+
+def test_player_names_are_shuffled_once(spark, sf0001):
+    """The players are looked up before the matches, so lines meet the matches without the names."""
+    plan = event_lines(catalog(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("hashpartitioning(_edition") < plan.index("hashpartitioning(player"), plan
