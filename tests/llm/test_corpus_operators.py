@@ -98,6 +98,15 @@ def test_quality_ranker(spark, odd_docs, no_docs):
     assert quality_ranker.score_quality(no_docs, no_labels).isEmpty()
 
 
+def test_quality_border_counts_all_labels(spark):
+    """Of 24,000 learnt documents as many are turned away as are labelled bad."""
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "repeat('x', int(id % 150) + 1) || repeat(' y', int(id / 150)) AS text",
+                                          "int(id % 150 + pmod(xxhash64(id), 60) > 60) AS quality").cache()
+    learnt = quality_ranker.score_quality(docs, docs.select("doc_id", "quality")).filter("not held_out").join(docs, "doc_id")
+    bad, turned_away = learnt.selectExpr("sum(1 - quality)", "sum(1 - predicted)").first()
+    assert bad > 5000 and abs(turned_away - bad) <= 2
+
+
 def test_warc_round_trip(spark, tmp_path):
     same = "<p>" + "x" * 1200
     pages = spark.createDataFrame([(1, "u", same), (2, None, same), (3, "a\nb", "short"), (4, "u", "short"), (5, "u", None)],
