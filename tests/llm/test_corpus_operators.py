@@ -243,6 +243,15 @@ def test_line_sketch_holds_the_least_hashes(spark):
     assert all(r["s"] == sorted(set(r["h"]))[:fuzzy_lines.WORDS] for r in votes.collect())
 
 
+def test_line_sketch_prefers_pairs_of_long_words(spark):
+    """Pairs such as "of the" stand in too many lines to tell which are similar."""
+    words = "a b c d e f g h i j k ash1".split() + prose(3, 8).split()
+    line = spark.createDataFrame([(" ".join(words), "x y z")], "line string, short string")
+    pairs = F.transform(F.split("line", " "), lambda x, i: F.xxhash64(x, F.get(F.split("line", " "), i + 1)))
+    row = line.select(fuzzy_lines.word_sketch(F.col("line")).alias("s"), pairs.alias("h"), F.size(fuzzy_lines.word_sketch(F.col("short"))).alias("n")).first()
+    assert row["s"] == sorted(row["h"][11:])[:fuzzy_lines.WORDS] and row["n"] == 3
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 16))
