@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchframe.llm import (fuzzy_lines, mixing, near_copies, piece_transducer, quality_ranker, quality_rules, secret_scan,
                             sharding, vector_links, warc)
+from matchframe.llm.groups import group_by_buckets
 
 WORDS = "alder birch cedar elm fir hazel larch maple oak pine rowan spruce willow yew ash beech".split()
 DOCS = "doc_id long, text string, source string, shard string, key long"
@@ -236,6 +237,24 @@ def test_fuzzy_lines_match_brute_force(spark):
         assert len(own) > 50 and len(found & own) >= 0.98 * len(own), (len(found & own), len(own))
 
 
+def test_lines_that_quote_one_passage_are_not_all_paired(spark, monkeypatch):
+    """The pairs to compare grow with the lines, not with their square, and similar lines are still found."""
+    passage, pairs = prose(3, 30), []
+    lines = [f"{prose(100 + i, 15)} {passage} {prose(900 + i, 15)}" for i in range(300)]
+    lines += [x.replace(" ", " new ", 1) for x in lines[:50]]
+
+    def counted(shared, verify, *others):
+        def check(found):
+            pairs.append(found.count())
+            return verify(found)
+        return group_by_buckets(shared, check, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "group_by_buckets", counted)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r["id"] for r in fuzzy_lines.repeated_lines(docs).collect()} == set(range(300, 350))
+    assert sum(pairs) < 10 * len(lines), pairs
+
+
 def test_line_sketch_holds_the_least_hashes(spark):
     lines = spark.createDataFrame([(n, prose(n, n)) for n in (1, 2, 5, 127)], "n int, line string")
     votes = lines.select("n", F.split("line", " ").alias("w"), fuzzy_lines.word_sketch(F.col("line")).alias("s")).select(
