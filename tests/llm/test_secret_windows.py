@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import string
 
+import numpy as np
+
 from matchframe.llm import secret_scan
 
 WORDS = "alder birch cedar elm hazel larch maple pine rowan spruce willow harbour window garden letter market".split()
@@ -40,3 +42,34 @@ def test_unknown_format_is_found_without_findings(spark):
     found = secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     learnt = {r["doc_id"] for r in found if any(s["k"] == 3 for s in r["spans"])}
     assert len(learnt & set(range(1000, 1040))) >= 36 and len(learnt & set(range(2000, 2040))) <= 4
+
+
+def test_all_findings_train_the_network(spark, monkeypatch):
+    """Findings are dealt into parts, none is left out, and a rare kind is in every part."""
+    pick, seen = random.Random(5), spark.sparkContext.accumulator(0)
+    key = lambda: invented(pick, string.ascii_uppercase + string.digits, 24)
+    findings = [(secret_scan.window(f"x {key()} y", 2, 26), True) for _ in range(300)]
+    names = [f"{pick.choice(WORDS)}-{i}-{pick.choice(WORDS)}" for i in range(11_700)]
+    findings += [(secret_scan.window(f"x {name} y", 2, 2 + len(name)), False) for name in names]
+    trained = secret_scan._trained
+
+    def counted(*settings):
+        train = trained(*settings)
+
+        def count(part):
+            kinds = part.column("secret").to_pylist()
+            assert kinds.count(True) > 100
+            seen.add(kinds.count(False))
+            return train(part)
+        return count
+
+    monkeypatch.setattr(secret_scan, "_trained", counted)
+    monkeypatch.setattr(secret_scan, "PART", 4000)
+    network = secret_scan.train_network(spark.createDataFrame(findings, "window string, secret boolean"))
+    passes = 100_000 // len(findings)
+    assert seen.value % passes == 0 and 0.75 * 11_700 < seen.value / passes < 0.85 * 11_700
+    new = [f"{pick.choice(WORDS)}-{i}-{pick.choice(WORDS)}" for i in range(200)]
+    chance = network.probability([secret_scan.window(f"x {key()} y", 2, 26) for _ in range(200)]
+                                 + [secret_scan.window(f"x {name} y", 2, 2 + len(name)) for name in new])
+    found = chance >= network.threshold
+    assert np.mean(found[:200]) > 0.9 and np.mean(found[200:]) < 0.05
