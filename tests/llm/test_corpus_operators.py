@@ -330,6 +330,22 @@ def test_words_changed_in_lines_are_found(spark):
     assert len(gone) >= 0.95 * 300 and min(gone) >= 300
 
 
+def test_few_changed_words_need_no_comparison_by_characters(spark):
+    """Most similar lines are settled by their words, and none that the edits allowed don't reach."""
+    pick, rows = random.Random(17), []
+    for i in range(300):
+        words = prose(7000 + i, pick.randrange(12, 90)).split()
+        changed = list(words)
+        for at in pick.sample(range(len(words)), i % 12):
+            changed[at] = pick.choice(["", "x", f"{changed[at]} {changed[at - 1]}", "changed" * pick.randrange(1, 5)])
+        rows.append((" ".join(words), " ".join(changed)))
+    x, y = F.col("x"), F.col("y")
+    got = spark.createDataFrame(rows, "x string, y string").select(
+        fuzzy_lines.few_words_differ(x, y, 0.8).alias("few"), fuzzy_lines.within(x, y, 0.8).alias("similar")).collect()
+    assert all(r["similar"] for r in got if r["few"])
+    assert sum(r["few"] for r in got) > 0.3 * sum(r["similar"] for r in got)
+
+
 def test_long_lines_are_compared_by_words(spark):
     """Of lines of several thousand characters those with a tenth of the words changed are found, not those with a third."""
     pick, lines = random.Random(3), []
